@@ -32,7 +32,7 @@ def value_stats(value: Column) -> list[Column]:
     return [
         F.count(value).alias("non_null"),
         F.bool_and(F.when(present, value.rlike(INTEGER))).alias("all_integer"),
-        F.bool_and(F.when(present & value.rlike(INTEGER), F.try_cast(F.trim(value), "bigint").isNotNull())).alias("fits_long"),
+        F.bool_and(F.when(present & value.rlike(INTEGER), value.try_cast("bigint").isNotNull())).alias("fits_long"),
         F.bool_and(F.when(present, value.rlike(NUMBER))).alias("all_number"),
         F.bool_and(F.when(present, value.rlike(BOOLEAN))).alias("all_boolean"),
     ]

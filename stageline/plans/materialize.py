@@ -17,7 +17,24 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return jdir.get() if jdir.isDefined() else None
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def new_run_folder(spark: SparkSession) -> str | None:
+    """A fresh folder for one run's intermediate results, or None."""
+    root = checkpoint_root(spark)
+    if not root:
+        return None
+    return f"{root.rstrip('/')}/stageline-{uuid.uuid4().hex}"
+
+
+def remove_run_folder(spark: SparkSession, folder: str | None) -> None:
+    """Delete a folder made by :func:`new_run_folder` in this run."""
+    if not folder or "/stageline-" not in folder:
+        return
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Later jobs then read a compact columnar copy instead of recomputing the
@@ -25,9 +42,9 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     checkpoint folder the plan stays lazy.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not root:
+    folder = folder or new_run_folder(spark)
+    if not folder:
         return df
-    path = f"{root.rstrip('/')}/stageline-{uuid.uuid4().hex}/{name}"
+    path = f"{folder}/{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -27,7 +27,7 @@ from stageline.functions.charset import has_undefined_byte, latin1, latin1_to_cp
 from stageline.functions.dialect import BLANK_CELL, detect_delimiter, split_cells, strip_line_end
 from stageline.functions.names import header_names
 from stageline.operators.quotes import DEFAULT_CHUNK_LINES, line_transitions, scan_quote_state
-from stageline.plans.materialize import materialize
+from stageline.plans.materialize import materialize, new_run_folder, remove_run_folder
 from stageline.sources.lines import first_lines, line_span, restrict_lines
 
 # Blank records are numbered out of the data-record sequence with a per-file
@@ -58,6 +58,14 @@ class ParsedExports:
         self.chunk_records = int(chunk_records)
         self.keep = keep
         self._lines = lines.select("file_id", "line_no", "raw")
+        self._folder = new_run_folder(lines.sparkSession) if keep else None
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name, self._folder) if self._folder else df
+
+    def release(self) -> None:
+        """Delete this parse's intermediate files; its DataFrames become unusable."""
+        remove_run_folder(self.deliveries.sparkSession, self._folder)
 
     # -- line level -------------------------------------------------------
 
@@ -76,7 +84,7 @@ class ParsedExports:
             "last_line_no",
             detect_delimiter(latin1(F.col("first_raw"))).alias("delimiter"),
         )
-        return materialize(files, "files") if self.keep else files
+        return self._keep(files, "files")
 
     @cached_property
     def _scan(self) -> tuple[DataFrame, DataFrame]:
@@ -164,7 +172,7 @@ class ParsedExports:
             F.size("cells").alias("n_fields"),
             ((F.size("cells") == 1) & F.get("cells", 0).rlike(BLANK_CELL)).alias("is_blank"),
         )
-        return materialize(out, "records") if self.keep else out
+        return self._keep(out, "records")
 
     @cached_property
     def line_flags(self) -> DataFrame:
