@@ -190,3 +190,54 @@ def run_load_requests(spark: SparkSession, base_dir: str, state_dir: str | None
             raise ValueError("run_load_requests needs state_dir or spark.checkpoint.dir")
         state_dir = f"{root.rstrip('/')}/load-requests-{uuid.uuid4().hex}"
     return S.replay_requests(spark, read_landing(spark, base_dir), state_dir)
+
+
+def latest_request_id(spark: SparkSession, base_dir: str) -> int:
+    """The most recent load request (latest requested_at; ties: larger id)."""
+    requests = read_landing(spark, base_dir).requests
+    row = requests.agg(F.max_by("request_id", F.struct("requested_at", "request_id"))).first()
+    return row[0]
+
+
+def stage_latest_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the most recent load request, as the daily entry point does."""
+    return stage_daily_tables(spark, base_dir, latest_request_id(spark, base_dir))
+
+
+# An embedded, in-memory Derby database: private to this JVM, no server.
+EMBEDDED_DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def stage_deal_info_jdbc(spark: SparkSession, base_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Stage the newest deal_info day into table stage.deal_info of a database.
+
+    ``url``/``properties`` name the database (for PostgreSQL, a
+    ``jdbc:postgresql://...`` URL and user/password).  Without them an
+    embedded in-memory Derby database is used.  Returns the table read back.
+    """
+    from stageline.sinks.jdbc import JdbcSink
+
+    if url is None:
+        url = f"jdbc:derby:memory:stageline_{uuid.uuid4().hex[:12]};create=true"
+        properties = dict(EMBEDDED_DERBY)
+    sink = JdbcSink(url, properties)
+    staged = S.stage_batch(spark, read_landing(spark, base_dir), "deal_info", sink=sink)
+    return ascii_columns(sink.read(spark, staged.namespace, staged.name))
+
+
+def replace_table_atomically(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish deal_info loads as the view stage.deal_info_published.
+
+    The last loadable day before the newest is published first, then the
+    newest day.  Each load writes a complete snapshot before one
+    ``CREATE OR REPLACE VIEW`` switches readers to it, so a reader sees the
+    whole old rows or the whole new rows, never a gap or a partial table.
+    Returns the rows readers see after the second publication.
+    """
+    landing = read_landing(spark, base_dir)
+    days = loadable_days(spark, base_dir, "deal_info")
+    name = "deal_info_published"
+    for day in days[-2:]:
+        staged = S.stage_batch(spark, landing, "deal_info", day, table=f"{name}__load")
+        catalog.publish_view(spark, staged.namespace, name, staged.path)
+    return ascii_columns(spark.table(catalog.table_name(S.DEFAULT_NAMESPACE, name)))

@@ -82,3 +82,18 @@ def resolve_landing_files(files: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
+
+
+# The same report in plain SQL over the three tables (used to cross-check).
+RESOLVE_LANDING_FILES_SQL = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY path ORDER BY received_at DESC, file_id DESC) AS rn,
+         count(*) OVER (PARTITION BY path) AS deliveries,
+         min(received_at) OVER (PARTITION BY path) AS first_received_at,
+         max(received_at) OVER (PARTITION BY path) AS last_received_at
+  FROM export_files
+)
+SELECT path, file_id, dataset, batch_date, deliveries, first_received_at, last_received_at
+FROM ranked WHERE rn = 1
+"""

@@ -85,3 +85,26 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         F.when(~bad, latin1_to_cp1251(lat)).alias("text"),
         bad.alias("bad_byte"),
     )
+
+
+# Delimiters in plain SQL (DuckDB): the first line's bytes are shown as text
+# with non-printable bytes, quotes and backslashes escaped as \xNN, so quoted
+# spans are removed as \x22 ... \x22 and a tab is looked for as \x09.
+DETECT_DELIMITERS_SQL = r"""
+WITH firsts AS (
+  SELECT file_id, arg_min(raw, line_no) AS raw FROM export_lines GROUP BY file_id
+), shown AS (
+  SELECT file_id, regexp_replace(CAST(raw AS VARCHAR), '(\\x0D)?\\x0A$', '') AS line FROM firsts
+), bare AS (
+  SELECT file_id, regexp_replace(line, '\\x22.*?(\\x22|$)', '', 'g') AS rest FROM shown
+)
+SELECT file_id,
+       CASE WHEN contains(rest, ',') THEN ','
+            WHEN contains(rest, '\x09') THEN chr(9)
+            WHEN contains(rest, ';') THEN ';'
+            WHEN contains(rest, '|') THEN '|'
+            WHEN contains(rest, ' ') THEN ' '
+            WHEN contains(rest, ':') THEN ':'
+       END AS delimiter
+FROM bare
+"""
