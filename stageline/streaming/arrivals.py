@@ -167,6 +167,18 @@ def loadable_as_of(deliveries: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def delivery_stream(spark: SparkSession, base_dir: str, schema) -> DataFrame:
+    """``export_files`` as a stream: a folder of Parquet files, or one file."""
+    path = f"{base_dir.rstrip('/')}/export_files.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", "export_files.parquet").parquet(base_dir)
+
+
 def run_arrivals(spark: SparkSession, base_dir: str, state_dir: str, namespace: str = S.DEFAULT_NAMESPACE) -> ArrivalStager:
     """Process every delivery record available under ``base_dir`` and stop.
 
@@ -175,11 +187,7 @@ def run_arrivals(spark: SparkSession, base_dir: str, state_dir: str, namespace:
     """
     landing = read_landing(spark, base_dir)
     stager = ArrivalStager(spark, landing.lines, state_dir, namespace)
-    stream = (
-        spark.readStream.schema(landing.files.schema)
-        .option("pathGlobFilter", "export_files.parquet")
-        .parquet(base_dir)
-    )
+    stream = delivery_stream(spark, base_dir, landing.files.schema)
     query = (
         stream.writeStream.foreachBatch(stager.process)
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
