@@ -175,38 +175,36 @@ class ParsedExports:
         return self._keep(out, "records")
 
     @cached_property
-    def line_flags(self) -> DataFrame:
-        """Per file with lines: faults visible before field counting."""
-        flags = self.records.groupBy("file_id").agg(
+    def file_stats(self) -> DataFrame:
+        """Per file with lines, in one aggregate over its records: the faults
+        visible before field counting, the header record number and width of
+        the widest record, and blank and kept record counts."""
+        kept = ~F.col("is_blank")
+        return self.records.groupBy("file_id").agg(
             F.bool_or("bad_byte").alias("undefined_byte"),
             F.bool_or("stray").alias("stray_quote"),
             F.bool_or("open_end").alias("unclosed_quote"),
+            F.min(F.when(kept, F.col("record_no"))).alias("header_no"),
+            F.max(F.when(kept, F.col("n_fields"))).alias("max_fields"),
+            F.count_if(F.col("is_blank")).alias("blank_records"),
+            F.count_if(kept).alias("kept_records"),
+            F.max("record_no").alias("record_count"),
+        ).withColumn(
+            "parse_ok", ~F.col("undefined_byte") & ~F.col("stray_quote") & ~F.col("unclosed_quote")
         )
-        ok = ~F.col("undefined_byte") & ~F.col("stray_quote") & ~F.col("unclosed_quote")
-        return flags.withColumn("parse_ok", ok)
 
     @cached_property
     def parsed_records(self) -> DataFrame:
         """Records of files that parse: no 0x98, stray or unclosed quote."""
-        ok = self.line_flags.where("parse_ok").select("file_id")
+        ok = self.file_stats.where("parse_ok").select("file_id")
         return self.records.join(ok, "file_id", "left_semi")
 
-    # -- files ------------------------------------------------------------
-
     @cached_property
     def headers(self) -> DataFrame:
         """Per parsed file: header record number, cells, names and field count,
         the widest record's field count and record counts."""
-        rec = self.parsed_records
-        kept = ~F.col("is_blank")
-        stats = rec.groupBy("file_id").agg(
-            F.min(F.when(kept, F.col("record_no"))).alias("header_no"),
-            F.max(F.when(kept, F.col("n_fields"))).alias("max_fields"),
-            F.count_if(F.col("is_blank")).alias("blank_records"),
-            F.count_if(kept).alias("kept_records"),
-            F.max("record_no").alias("record_count"),
-        )
-        head = rec.join(
+        stats = self.file_stats.where("parse_ok").drop("undefined_byte", "stray_quote", "unclosed_quote", "parse_ok")
+        head = self.records.join(
             stats.select("file_id", F.col("header_no").alias("record_no")), ["file_id", "record_no"]
         ).select("file_id", F.col("cells").alias("header_cells"))
         return stats.join(head, "file_id", "left").select(
@@ -221,8 +219,8 @@ class ParsedExports:
         d = self.deliveries
         s = (
             d.join(self.files, "file_id", "left")
-            .join(self.line_flags, "file_id", "left")
-            .join(self.headers, "file_id", "left")
+            .join(self.file_stats, "file_id", "left")
+            .join(self.headers.select("file_id", "header_cells", "column_names", "header_fields"), "file_id", "left")
         )
         empty = F.col("first_line_no").isNull()
         long_row = F.coalesce(F.col("max_fields") > F.col("header_fields"), F.lit(False))
@@ -233,13 +231,15 @@ class ParsedExports:
             .when(F.col("unclosed_quote"), F.lit("unclosed_quote"))
             .when(long_row, F.lit("long_row"))
         )
-        return s.select(
+        out = s.select(
             "*",
             error.alias("error"),
             error.isNull().alias("valid"),
             F.coalesce(F.col("parse_ok"), F.lit(False)).alias("parsed"),
             F.coalesce(F.col("kept_records") - 1, F.lit(0)).alias("data_rows"),
         ).drop("parse_ok")
+        # One row per file, read by most reports: keep it.
+        return self._keep(out, "status")
 
     # -- data records -----------------------------------------------------
 
@@ -252,7 +252,9 @@ class ParsedExports:
         n_fields, header_fields.
         """
         rec = self.parsed_records
-        head = self.headers.select("file_id", "header_no", "header_fields", "blank_records", "record_count")
+        head = self.status.where("parsed and header_no is not null").select(
+            "file_id", "header_no", "header_fields", "blank_records", "record_count"
+        )
         data = rec.where(~F.col("is_blank")).join(head, "file_id").where(F.col("record_no") > F.col("header_no"))
 
         # Blank records before each data record, by blocks of record numbers:

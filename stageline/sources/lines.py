@@ -11,9 +11,6 @@ from stageline.functions.dialect import detect_delimiter
 # Up to this many file ids are pushed into the Parquet scan as an IN filter
 # (row-group skipping); larger sets are applied with a join instead.
 PUSHDOWN_FILE_IDS = 20_000
-# Up to this many distinct first-line numbers are pushed into the scan that
-# fetches first lines.
-PUSHDOWN_FIRST_LINES = 1_000
 
 
 def restrict_lines(lines: DataFrame, file_ids: DataFrame, limit: int = PUSHDOWN_FILE_IDS) -> DataFrame:
@@ -42,14 +39,10 @@ def first_lines(lines: DataFrame, span: DataFrame) -> DataFrame:
     """The raw bytes of each file's first line.
 
     ``min_by(raw, line_no)`` would force a sort-based aggregate over every
-    line; instead the first line numbers (usually one or two distinct values)
-    are pushed into the scan and the matching lines joined to the span table.
+    line; instead the lines are joined to the per-file span table (one row per
+    file, usually broadcast) on (file_id, first line number).
     """
-    starts = span.select("first_line_no").distinct().limit(PUSHDOWN_FIRST_LINES + 1).collect()
-    candidates = lines
-    if len(starts) <= PUSHDOWN_FIRST_LINES:
-        candidates = lines.where(F.col("line_no").isin([r.first_line_no for r in starts]))
-    firsts = candidates.join(
+    firsts = lines.join(
         span.select("file_id", F.col("first_line_no").alias("line_no")), ["file_id", "line_no"]
     )
     # Rows repeated for one (file_id, line_no) are copies; keep one.
