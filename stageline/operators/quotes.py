@@ -67,6 +67,14 @@ def scan_quote_state(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     line); files holds ``file_id``, ``ends_in_quote`` (a span is still open
     at the end of the file) and ``last_record_no``.
     """
+    return resolve_chunks(scan_chunks(lines))
+
+
+def scan_chunks(lines: DataFrame) -> DataFrame:
+    """Within-chunk pass: per line, the composite transition of the chunk's
+    lines so far (after and before the line) and the record starts counted
+    under both possible chunk start states.  One shuffle, by (file_id, chunk).
+    """
     w = Window.partitionBy("file_id", "chunk").orderBy("line_no")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -107,12 +115,18 @@ def scan_quote_state(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     # both possible chunk start states.
     starts_if_out = F.when(F.col("b_fixed"), ~F.col("b_val")).otherwise(~F.col("b_par"))
     starts_if_in = F.when(F.col("b_fixed"), ~F.col("b_val")).otherwise(F.col("b_par"))
-    scanned = step4.select(
+    return step4.select(
         "*",
         F.sum(starts_if_out.cast("long")).over(upto).alias("n_out"),
         F.sum(starts_if_in.cast("long")).over(upto).alias("n_in"),
     )
 
+
+def resolve_chunks(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Across-chunk pass: a per-file scan over chunk summaries (one small row
+    per chunk) fixes each chunk's start state and record offset; a join on
+    (file_id, chunk) applies them to the lines.  See :func:`scan_quote_state`.
+    """
     chunks = scanned.groupBy("file_id", "chunk").agg(
         F.max_by(F.struct("a_fixed", "a_val", "a_par", "n_out", "n_in"), "line_no").alias("s")
     ).select("file_id", "chunk", "s.*")
@@ -157,8 +171,9 @@ def scan_quote_state(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     joined = scanned.join(chunk_start, ["file_id", "chunk"])
     in_quote = F.when(F.col("b_fixed"), F.col("b_val")).otherwise(_xor(x, F.col("b_par")))
     ends_open = F.when(F.col("a_fixed"), F.col("a_val")).otherwise(_xor(x, F.col("a_par")))
+    internal = {"open0", "open1", "stray0", "stray1", "a_fixed", "a_val", "a_par", "b_fixed", "b_val", "b_par", "n_out", "n_in", "x", "offset"}
     out = joined.select(
-        *[c for c in lines.columns if c not in ("open0", "open1", "stray0", "stray1")],
+        *[c for c in scanned.columns if c not in internal],
         in_quote.alias("in_quote"),
         ends_open.alias("ends_open"),
         F.when(in_quote, F.col("stray1")).otherwise(F.col("stray0")).alias("stray"),

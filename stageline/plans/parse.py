@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from stageline.functions.charset import has_undefined_byte, latin1, latin1_to_cp1251
 from stageline.functions.dialect import BLANK_CELL, detect_delimiter, split_cells, strip_line_end
 from stageline.functions.names import header_names
-from stageline.operators.quotes import DEFAULT_CHUNK_LINES, line_transitions, scan_quote_state
+from stageline.operators.quotes import DEFAULT_CHUNK_LINES, line_transitions, resolve_chunks, scan_chunks
 from stageline.plans.materialize import materialize, new_run_folder, remove_run_folder
 from stageline.sources.lines import first_lines, line_span, restrict_lines
 
@@ -61,10 +61,11 @@ class ParsedExports:
         self._folder = new_run_folder(lines.sparkSession) if keep else None
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result to the checkpoint folder and read it back."""
         return materialize(df, name, self._folder) if self._folder else df
 
     def release(self) -> None:
-        """Delete this parse's intermediate files; its DataFrames become unusable."""
+        """Delete this parse's written intermediate results."""
         remove_run_folder(self.deliveries.sparkSession, self._folder)
 
     # -- line level -------------------------------------------------------
@@ -98,7 +99,11 @@ class ParsedExports:
         lat = latin1(F.col("raw"))
         lines = lines.select("file_id", "chunk", "line_no", "delimiter", lat.alias("lat"))
         lines = lines.withColumn("bad", has_undefined_byte(F.col("lat")))
-        return scan_quote_state(line_transitions(lines))
+        # The within-chunk window pass is written once: the chunk summaries
+        # read a few of its columns, and applying the chunk start states is
+        # then a map-side join instead of a second window pass.
+        scanned = self._keep(scan_chunks(line_transitions(lines)), "line_scan")
+        return resolve_chunks(scanned)
 
     @property
     def line_states(self) -> DataFrame:
@@ -155,19 +160,24 @@ class ParsedExports:
             "open_end",
         )
         records = single.unionByName(multi)
-        text = latin1_to_cp1251(strip_line_end(F.col("lat")))
-        cells = F.when(~F.col("open_end"), split_cells(text, F.col("delimiter")))
-        out = records.select(
+        # Decode once into a column; the splitter refers to it from every
+        # delimiter branch.
+        decoded = records.select(
             "file_id",
             "record_no",
             "first_line_no",
             "last_line_no",
-            cells.alias("cells"),
+            "delimiter",
+            latin1_to_cp1251(strip_line_end(F.col("lat"))).alias("text"),
             "bad_byte",
             "stray",
             "open_end",
         )
-        out = out.select(
+        cells = F.when(~F.col("open_end"), split_cells(F.col("text"), F.col("delimiter")))
+        split = decoded.select(
+            "file_id", "record_no", "first_line_no", "last_line_no", cells.alias("cells"), "bad_byte", "stray", "open_end"
+        )
+        out = split.select(
             "*",
             F.size("cells").alias("n_fields"),
             ((F.size("cells") == 1) & F.get("cells", 0).rlike(BLANK_CELL)).alias("is_blank"),

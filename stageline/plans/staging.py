@@ -357,6 +357,7 @@ def replay_requests(
     sink = sink or CatalogSink()
     log_path = f"{state_dir.rstrip('/')}/outcomes"
     done = _finished_requests(spark, log_path)
+    pointed: dict = {}
     requests = landing.requests
     names = request_names(requests)
     keys = ("request_id", "table_name")
@@ -394,19 +395,52 @@ def replay_requests(
             b = batches.get((rid, name))
             if b is not None and b.loadable:
                 path = paths[same[b.key]]
-                sink.publish(spark, namespace, name, path, _schema(table_columns(b.columns)))
+                # A retry that saw the same files re-publishes the same
+                # snapshot; the table already shows it.
+                if pointed.get((namespace, name)) != path:
+                    sink.publish(spark, namespace, name, path, _schema(table_columns(b.columns)))
+                    pointed[(namespace, name)] = path
                 rows.append((rid, name, "loaded", b.data_rows))
             else:
                 rows.append((rid, name, "failed", None))
-        spark.createDataFrame(rows, OUTCOME_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(log_path)
+        _record_outcomes(spark, log_path, rid, rows)
+    return spark.read.schema(OUTCOME_SCHEMA).json(log_path)
+
+
+def _record_outcomes(spark: SparkSession, log_path: str, request_id: int, rows: list) -> None:
+    """Write one request's outcomes as a small JSON-lines file.
+
+    The file is written under a temporary name and renamed, so a stop leaves
+    either the whole record or none; no Spark job is needed per request.
+    """
+    import json
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    final = jvm.org.apache.hadoop.fs.Path(f"{log_path}/request-{request_id}.json")
+    temp = jvm.org.apache.hadoop.fs.Path(f"{log_path}/.request-{request_id}.json.tmp")
+    fs = final.getFileSystem(conf)
+    text = "".join(
+        json.dumps({"request_id": r[0], "table_name": r[1], "outcome": r[2], "row_count": r[3]}) + "\n" for r in rows
+    )
+    out = fs.create(temp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    fs.rename(temp, final)
 
 
 def _finished_requests(spark: SparkSession, log_path: str) -> set:
-    try:
-        return {r.request_id for r in spark.read.schema(OUTCOME_SCHEMA).parquet(log_path).select("request_id").distinct().collect()}
-    except Exception:  # no log yet
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(log_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return set()
+    done = set()
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("request-") and name.endswith(".json"):
+            done.add(int(name[len("request-"):-len(".json")]))
+    return done
 
 
 def _file_sets(batches: list, membership: DataFrame, keys: tuple) -> dict:
