@@ -211,6 +211,7 @@ def stage_batches(
         schema = _schema(table_columns(b.columns))
         sink.publish(spark, namespace_of(b), name_of(b), paths[b.key], schema)
         staged[b.key] = StagedTable(namespace_of(b), name_of(b), paths[b.key], schema, b.data_rows)
+    parsed.release()
     return staged, failed
 
 
@@ -404,6 +405,7 @@ def replay_requests(
             else:
                 rows.append((rid, name, "failed", None))
         _record_outcomes(spark, log_path, rid, rows)
+    parsed.release()
     return spark.read.schema(OUTCOME_SCHEMA).json(log_path)
 
 
@@ -444,11 +446,22 @@ def _finished_requests(spark: SparkSession, log_path: str) -> set:
 
 
 def _file_sets(batches: list, membership: DataFrame, keys: tuple) -> dict:
+    """A fingerprint of each batch's file set, computed in Spark.
+
+    Two independent 64-bit hash sums plus the count and bounds identify a set
+    of file ids; only one small row per batch reaches the driver.
+    """
     if not batches:
         return {}
-    wanted = membership.select(*keys, "file_id")
-    sets = wanted.groupBy(*keys).agg(F.sort_array(F.collect_list("file_id")).alias("ids")).collect()
-    return {tuple(r[k] for k in keys): (tuple(r.ids)) for r in sets}
+    wanted = membership.select(*keys, "file_id").distinct()
+    sets = wanted.groupBy(*keys).agg(
+        F.count("file_id").alias("n"),
+        F.sum(F.xxhash64("file_id").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash("file_id").cast("decimal(38,0)")).alias("h2"),
+        F.min("file_id").alias("lo"),
+        F.max("file_id").alias("hi"),
+    )
+    return {tuple(r[k] for k in keys): (r.n, r.h1, r.h2, r.lo, r.hi) for r in sets.collect()}
 
 
 def _batch_aliases(batches: list, membership: DataFrame, keys: tuple) -> dict:

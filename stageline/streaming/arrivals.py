@@ -61,6 +61,7 @@ class ArrivalStager:
         parsed.status.select("file_id", "valid", "column_names").write.mode("overwrite").parquet(
             f"{self.state}/file_status/epoch={epoch_id}"
         )
+        parsed.release()
         seen = self._read("deliveries").select(*cols)
         status = self._read("file_status").select("file_id", "valid", "column_names")
         touched = new.select(*FOLDER).distinct()
