@@ -34,6 +34,11 @@ from stageline.sources.lines import first_lines, line_span, restrict_lines
 # prefix count over blocks of this many record numbers.
 DEFAULT_CHUNK_RECORDS = 4096
 
+# Per-file tables (a few small columns per file) are broadcast to joins with
+# record-level data when the parse covers at most this many files; beyond
+# that the joins shuffle on file_id and rely on adaptive skew-join splitting.
+BROADCAST_FILES = 200_000
+
 # Faults that make a file unloadable, in the order they are reported.
 FAULTS = ("empty_file", "undefined_byte", "stray_quote", "unclosed_quote", "long_row")
 
@@ -64,6 +69,18 @@ class ParsedExports:
         """Write an intermediate result to the checkpoint folder and read it back."""
         return materialize(df, name, self._folder) if self._folder else df
 
+    @cached_property
+    def _few_files(self) -> bool:
+        return self.files.count() <= BROADCAST_FILES
+
+    def per_file(self, df: DataFrame) -> DataFrame:
+        """Hint a per-file table for broadcast when the file count bounds its size.
+
+        Record-level data joined on file_id would otherwise put the largest
+        file's records in one task.
+        """
+        return F.broadcast(df) if self._few_files else df
+
     def release(self) -> None:
         """Delete this parse's written intermediate results."""
         remove_run_folder(self.deliveries.sparkSession, self._folder)
@@ -137,7 +154,7 @@ class ParsedExports:
         # The record left open at the end of a file runs to its last line;
         # its text is not gathered (the file fails anyway), so no record can
         # pull an unbounded part of a file into one group.
-        ends = ends.select("file_id", "ends_in_quote", "last_record_no")
+        ends = self.per_file(ends.select("file_id", "ends_in_quote", "last_record_no"))
         parts = states.where(~whole).join(ends, "file_id")
         gather = ~(F.col("ends_in_quote") & (F.col("record_no") == F.col("last_record_no")))
         multi = parts.groupBy("file_id", "record_no").agg(
@@ -207,7 +224,7 @@ class ParsedExports:
     def parsed_records(self) -> DataFrame:
         """Records of files that parse: no 0x98, stray or unclosed quote."""
         ok = self.file_stats.where("parse_ok").select("file_id")
-        return self.records.join(ok, "file_id", "left_semi")
+        return self.records.join(self.per_file(ok), "file_id", "left_semi")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -215,7 +232,7 @@ class ParsedExports:
         the widest record's field count and record counts."""
         stats = self.file_stats.where("parse_ok").drop("undefined_byte", "stray_quote", "unclosed_quote", "parse_ok")
         head = self.records.join(
-            stats.select("file_id", F.col("header_no").alias("record_no")), ["file_id", "record_no"]
+            self.per_file(stats.select("file_id", F.col("header_no").alias("record_no"))), ["file_id", "record_no"]
         ).select("file_id", F.col("cells").alias("header_cells"))
         return stats.join(head, "file_id", "left").select(
             "*",
@@ -265,7 +282,9 @@ class ParsedExports:
         head = self.status.where("parsed and header_no is not null").select(
             "file_id", "header_no", "header_fields", "blank_records", "record_count"
         )
-        data = rec.where(~F.col("is_blank")).join(head, "file_id").where(F.col("record_no") > F.col("header_no"))
+        data = rec.where(~F.col("is_blank")).join(self.per_file(head), "file_id").where(
+            F.col("record_no") > F.col("header_no")
+        )
 
         # Blank records before each data record, by blocks of record numbers:
         # a block lists at most chunk_records blank numbers, and a per-file
@@ -285,7 +304,11 @@ class ParsedExports:
             F.coalesce(F.sum(F.coalesce("n", F.lit(0))).over(wb), F.lit(0)).alias("before"),
             "blank_nos",
         )
-        data = data.withColumn("block", F.expr(f"record_no div {b}")).join(blocks, ["file_id", "block"], "left")
+        # Blocks exist only for files with blank records; the table is small
+        # unless blank lines are everywhere, so it gets the same size rule.
+        data = data.withColumn("block", F.expr(f"record_no div {b}")).join(
+            self.per_file(blocks), ["file_id", "block"], "left"
+        )
         in_block = F.coalesce(
             F.size(F.filter("blank_nos", lambda n: n < F.col("record_no"))), F.lit(0)
         )
@@ -306,7 +329,7 @@ class ParsedExports:
         """
         data = self.data_records
         if valid_only:
-            data = data.join(self.status.where("valid").select("file_id"), "file_id", "left_semi")
+            data = data.join(self.per_file(self.status.where("valid").select("file_id")), "file_id", "left_semi")
         return data.select(
             "file_id",
             "record_no",
