@@ -1,8 +1,8 @@
 """Missing-value markers.
 
 A parsed cell equal (as a whole, case and spaces counting) to one of these
-strings is a missing value.  They are the defaults of the pandas CSV reader,
-which exports are written for: the empty string and eighteen spellings.
+strings is a missing value: the empty string and the eighteen spellings of
+"not available" that spreadsheet and dataframe exports commonly write.
 """
 
 from __future__ import annotations

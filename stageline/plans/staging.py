@@ -219,9 +219,6 @@ def _with_meta(landing: Landing, files: DataFrame) -> DataFrame:
     return landing.files.join(files, "file_id", "left_semi")
 
 
-_SPARK_TYPES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string"}
-
-
 def _schema(columns: list) -> StructType:
     from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField
 

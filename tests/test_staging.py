@@ -5,7 +5,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from landing_builder import build
 from stageline.plans import staging as S
