@@ -241,3 +241,16 @@ def replace_table_atomically(spark: SparkSession, base_dir: str) -> DataFrame:
         staged = S.stage_batch(spark, landing, "deal_info", day, table=f"{name}__load")
         catalog.publish_view(spark, staged.namespace, name, staged.path)
     return ascii_columns(spark.table(catalog.table_name(S.DEFAULT_NAMESPACE, name)))
+
+
+def profile_staged_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the newest deal_info and product_info days and profile every column."""
+    from stageline.operators.profile import profile_table
+
+    landing = read_landing(spark, base_dir)
+    out = None
+    for name in ("deal_info", "product_info"):
+        staged = S.stage_batch(spark, landing, name)
+        prof = profile_table(staged.read(spark), name)
+        out = prof if out is None else out.unionByName(prof)
+    return out

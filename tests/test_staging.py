@@ -210,3 +210,15 @@ def test_arrival_stream_stages_newest_loadable_day(spark, scratch):
     assert sorted(tuple(r) for r in stager.staged_rows("deal_info").collect()) == [(2, "y")]
     again = run_arrivals(spark, folder, state, namespace=space)
     assert sorted(tuple(r) for r in again.staged_rows("deal_info").collect()) == [(2, "y")]
+
+
+def test_profile_of_staged_table(spark):
+    from stageline.operators.profile import profile_table
+
+    space = ns()
+    landing = build(spark, [{"data": b"a;b;c\n1;x;true\n;y;\n3;x;false\n", "day": D1}])
+    t = S.stage_batch(spark, landing, "deal_info", namespace=space)
+    rows = {r.column_name: r for r in profile_table(t.read(spark), "deal_info").collect()}
+    assert rows["a"].rows == 3 and rows["a"].nulls == 1 and rows["a"].min_value == "1" and rows["a"].max_value == "3"
+    assert rows["b"].data_type == "string" and rows["b"].distinct_estimate == 2
+    assert rows["c"].data_type == "boolean" and rows["c"].nulls == 1
