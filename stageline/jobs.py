@@ -164,7 +164,9 @@ def failed_reload_keeps_table(spark: SparkSession, base_dir: str) -> DataFrame:
         pass
     if current is None:
         raise S.StagingError("deal_info: no loadable batch")
-    return ascii_columns(spark.table(catalog.table_name(current.namespace, current.name)))
+    # The snapshot the table points to after the attempt (stable if the
+    # table is replaced again later).
+    return ascii_columns(current.read(spark))
 
 
 def create_stage_namespace(spark: SparkSession, base_dir: str) -> DataFrame:
