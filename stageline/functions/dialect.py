@@ -7,8 +7,8 @@ literal character.  Every pattern here is deterministic (possessive
 quantifiers, unrolled loops), so it runs in linear time and cannot overflow
 the regex engine's stack on long cells.
 
-Patterns are built per delimiter and chosen with a ``CASE`` on the file's
-delimiter, so Spark compiles each of them once per task.
+Patterns are rendered per delimiter; see :func:`pattern_for` for how a
+row's pattern is chosen.
 """
 
 from __future__ import annotations
@@ -75,15 +75,23 @@ class Dialect:
 
 
 DIALECTS = {d: Dialect(d) for d in DELIMITERS + (None,)}
-BLANK_CELL = rf"\A[{_char_class(BLANK_CHARS)}]*\z"
-
 
-def by_delimiter(delimiter: Column, build) -> Column:
-    """``CASE delimiter WHEN ',' THEN build(dialect(',')) ... END``."""
-    expr = build(DIALECTS[None])
-    for d in reversed(DELIMITERS):
-        expr = F.when(delimiter == F.lit(d), build(DIALECTS[d])).otherwise(expr)
-    return expr
+# Patterns are also built per row from the file's delimiter: a template is a
+# dialect rendered with a placeholder character, split around it.  Spark keeps
+# the last compiled pattern of a non-constant regex, and rows arrive grouped
+# by file, so each file's patterns are compiled about once per task.
+_PLACEHOLDER = "\x00"
+_TEMPLATE = Dialect(_PLACEHOLDER)
+
+
+def pattern_for(delimiter: Column, attr: str) -> Column:
+    """The dialect pattern ``attr`` for each row's delimiter (null: one column)."""
+    parts = getattr(_TEMPLATE, attr).split("\\x{0}")
+    pieces = [F.lit(parts[0])]
+    for part in parts[1:]:
+        pieces += [delimiter, F.lit(part)]
+    return F.when(delimiter.isNull(), F.lit(getattr(DIALECTS[None], attr))).otherwise(F.concat(*pieces))
+BLANK_CELL = rf"\A[{_char_class(BLANK_CHARS)}]*\z"
 
 
 def strip_line_end(text: Column) -> Column:
@@ -106,22 +114,17 @@ def split_cells(text: Column, delimiter: Column) -> Column:
     """Cells of a record (line end removed), quotes resolved, as array<string>.
 
     Records without a quote take the plain ``split`` path; others are cut
-    with the dialect's cell regex and unquoted.
+    with the dialect's cell regex and unquoted.  A file without a delimiter
+    has one cell per record.
     """
-
-    def quoted(dialect: Dialect) -> Column:
-        if dialect.delimiter is None:
-            return F.array(unquote(text))
-        raw = F.regexp_extract_all(F.concat(text, F.lit(dialect.delimiter)), F.lit(dialect.cell), 1)
-        return F.transform(raw, unquote)
-
-    def plain(dialect: Dialect) -> Column:
-        if dialect.delimiter is None:
-            return F.array(text)
-        return F.split(text, dialect.split, -1)
-
-    return F.when(F.instr(text, '"') > 0, by_delimiter(delimiter, quoted)).otherwise(
-        by_delimiter(delimiter, plain)
+    quoted = F.transform(
+        F.regexp_extract_all(F.concat(text, delimiter), pattern_for(delimiter, "cell"), 1), unquote
+    )
+    plain = F.split(text, F.when(delimiter == "|", F.lit("\\|")).otherwise(delimiter), -1)
+    return (
+        F.when(delimiter.isNull(), F.array(unquote(text)))
+        .when(F.instr(text, '"') > 0, quoted)
+        .otherwise(plain)
     )
 
 

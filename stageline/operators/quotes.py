@@ -19,15 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stageline.functions.dialect import by_delimiter
+from stageline.functions.dialect import pattern_for
 
 DEFAULT_CHUNK_LINES = 1 << 16
 
 
-def _rlike(text, pattern_attr):
-    return lambda dialect: text.rlike(getattr(dialect, pattern_attr))
-
-
 def line_transitions(lines: DataFrame) -> DataFrame:
     """Add the per-line transition: end state from either start state.
 
@@ -41,10 +37,10 @@ def line_transitions(lines: DataFrame) -> DataFrame:
     d = F.col("delimiter")
     return lines.select(
         "*",
-        (has_quote & ~by_delimiter(d, _rlike(body, "closes_from_start"))).alias("open0"),
-        (~has_quote | ~by_delimiter(d, _rlike(body, "closes_from_open"))).alias("open1"),
-        (has_quote & by_delimiter(d, _rlike(body, "stray_from_start"))).alias("stray0"),
-        (has_quote & by_delimiter(d, _rlike(body, "stray_from_open"))).alias("stray1"),
+        (has_quote & ~F.regexp_like(body, pattern_for(d, "closes_from_start"))).alias("open0"),
+        (~has_quote | ~F.regexp_like(body, pattern_for(d, "closes_from_open"))).alias("open1"),
+        (has_quote & F.regexp_like(body, pattern_for(d, "stray_from_start"))).alias("stray0"),
+        (has_quote & F.regexp_like(body, pattern_for(d, "stray_from_open"))).alias("stray1"),
     )
 
 
