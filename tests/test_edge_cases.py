@@ -166,3 +166,30 @@ def test_typed_values(parsed):
     assert got[(fid("nullable_int"), 1, 1)].long_value == 9007199254740993
     assert got[(fid("nullable_int"), 2, 1)].long_value is None
     assert not math.isnan(got[(four, 1, 2)].double_value)
+
+
+def test_ragged_records(parsed):
+    got = {(r.file_id, r.record_no): (r.fields, r.expected, r.kind) for r in R.find_ragged_records(parsed).collect()}
+    assert got[(fid("short_row"), 2)] == (2, 3, "short")
+    assert got[(fid("long_row"), 2)] == (3, 2, "long")
+    assert got[(fid("long_first_row"), 1)] == (3, 2, "long")
+    assert (fid("undefined_byte"), 1) not in got
+
+
+def test_profile(parsed):
+    got = {r.file_id: r for r in R.profile_export_files(parsed).collect()}
+    blank = got[fid("blank_lines")]
+    assert (blank.data_rows, blank.columns, blank.short_rows, blank.blank_lines, blank.null_cells, blank.rows_all_null) == (2, 2, 0, 2, 2, 1)
+    short = got[fid("short_row")]
+    assert (short.data_rows, short.short_rows, short.null_cells) == (2, 1, 1)
+    assert got[fid("header_only")].data_rows == 0
+    assert fid("empty_file") not in got and fid("long_row") not in got
+
+
+def test_batches_follow_file_validity(parsed, results):
+    status = results[0]
+    membership = parsed.deliveries.select("dataset", "batch_date", "file_id")
+    for r in B.batch_status(parsed, membership).collect():
+        f = (r.batch_date - DAY0).days + 1
+        assert r.files == 1
+        assert r.loadable == (status[f].error is None and status[f].column_names is not None)
