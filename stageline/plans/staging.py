@@ -110,19 +110,29 @@ def typed_rows(parsed: ParsedExports, file_ids: DataFrame, columns: list) -> Dat
 
 
 def evaluate_batches(parsed: ParsedExports, membership: DataFrame, keys: tuple) -> dict:
-    """Validation and column types of every batch, keyed by its key tuple."""
+    """Validation and column types of every batch, keyed by its key tuple.
+
+    One collect: a row per column of each loadable batch, and a single row
+    (no column) for each batch that cannot load.
+    """
     status = batch_status(parsed, membership, keys)
-    types = batch_types(parsed, membership, keys, status=status)
+    types = batch_types(parsed, membership, keys, status=status).select(
+        *keys, "column_no", "column_name", "data_type"
+    )
+    rows = status.select(*keys, "loadable", "files", "bad_files", "headers", "data_rows").join(
+        types, list(keys), "left"
+    )
     batches: dict = {}
-    for r in status.collect():
-        key = tuple(r[k] for k in keys)
-        reason = None
-        if not r.loadable:
-            reason = f"{r.bad_files} bad file(s)" if r.bad_files else f"{r.headers} different header(s)"
-        batches[key] = Batch(key, bool(r.loadable), r.files, int(r.data_rows or 0), [], reason)
     cols: dict = {}
-    for r in types.select(*keys, "column_no", "column_name", "data_type").collect():
-        cols.setdefault(tuple(r[k] for k in keys), []).append((r.column_no, r.column_name, r.data_type))
+    for r in rows.collect():
+        key = tuple(r[k] for k in keys)
+        if key not in batches:
+            reason = None
+            if not r.loadable:
+                reason = f"{r.bad_files} bad file(s)" if r.bad_files else f"{r.headers} different header(s)"
+            batches[key] = Batch(key, bool(r.loadable), r.files, int(r.data_rows or 0), [], reason)
+        if r.column_no is not None:
+            cols.setdefault(key, []).append((r.column_no, r.column_name, r.data_type))
     for key, c in cols.items():
         batches[key].columns = [(n, t) for _, n, t in sorted(c)]
     return batches
