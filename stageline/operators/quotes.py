@@ -123,9 +123,11 @@ def resolve_chunks(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     per chunk) fixes each chunk's start state and record offset; a join on
     (file_id, chunk) applies them to the lines.  See :func:`scan_quote_state`.
     """
+    # The composite after a chunk's last line; one max_by per field keeps the
+    # aggregation buffers fixed-width, so it is a hash aggregate.
     chunks = scanned.groupBy("file_id", "chunk").agg(
-        F.max_by(F.struct("a_fixed", "a_val", "a_par", "n_out", "n_in"), "line_no").alias("s")
-    ).select("file_id", "chunk", "s.*")
+        *[F.max_by(c, "line_no").alias(c) for c in ("a_fixed", "a_val", "a_par", "n_out", "n_in")]
+    )
     wc = Window.partitionBy("file_id").orderBy("chunk")
     cupto = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     c_swap = ~F.col("a_fixed") & F.col("a_par")
