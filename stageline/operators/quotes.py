@@ -118,10 +118,12 @@ def scan_chunks(lines: DataFrame) -> DataFrame:
     )
 
 
-def resolve_chunks(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+def resolve_chunks(scanned: DataFrame, keep=None) -> tuple[DataFrame, DataFrame]:
     """Across-chunk pass: a per-file scan over chunk summaries (one small row
     per chunk) fixes each chunk's start state and record offset; a join on
     (file_id, chunk) applies them to the lines.  See :func:`scan_quote_state`.
+    ``keep``, if given, stores the chunk table (one row per chunk), which
+    both results read.
     """
     # The composite after a chunk's last line; one max_by per field keeps the
     # aggregation buffers fixed-width, so it is a hash aggregate.
@@ -158,6 +160,8 @@ def resolve_chunks(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.lit(0),
         ).alias("offset"),
     )
+    if keep is not None:
+        c5 = keep(c5)
     chunk_start = c5.select("file_id", "chunk", "x", "offset")
     total = F.col("offset") + F.when(F.col("x"), F.col("n_in")).otherwise(F.col("n_out"))
     file_end = c5.groupBy("file_id").agg(

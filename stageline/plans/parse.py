@@ -120,7 +120,7 @@ class ParsedExports:
         # read a few of its columns, and applying the chunk start states is
         # then a map-side join instead of a second window pass.
         scanned = self._keep(scan_chunks(line_transitions(lines)), "line_scan")
-        return resolve_chunks(scanned)
+        return resolve_chunks(scanned, keep=lambda chunks: self._keep(chunks, "chunks"))
 
     @property
     def line_states(self) -> DataFrame:
