@@ -12,6 +12,7 @@ from stageline.operators import reports as R
 from stageline.plans.parse import ParsedExports
 from stageline.sources.landing import current_deliveries
 
+# All file contents below are made up for the test, broken ones on purpose.
 CASES = {
     "doubled_quote": b'a;b\n1;"x""y"\n',
     "quoted_delimiter": b'a;b\n1;"x;y"\n',

@@ -16,7 +16,7 @@ from stageline.plans.parse import ParsedExports
 from stageline.sources.landing import current_deliveries, read_landing
 from stageline.sources.lines import decode_lines
 
-# Pieces that exercise quoting, delimiters, line ends and Cyrillic bytes.
+# Made-up pieces that exercise quoting, delimiters, line ends and Cyrillic bytes.
 TOKENS = [b"a", b"b1", b" ", b";", b",", b"\t", b'"', b'""', b"\n", b"\r\n", "ё".encode("cp1251"), b"NA", b"x y"]
 FILES = st.lists(st.sampled_from(TOKENS), min_size=0, max_size=30).map(b"".join)
 

@@ -12,6 +12,7 @@ from stageline.sinks import catalog
 from stageline.sinks.jdbc import JdbcSink
 from stageline.streaming.arrivals import run_arrivals
 
+# File contents in these tests are made up, some broken on purpose.
 D1, D2, D3 = dt.date(2025, 3, 1), dt.date(2025, 3, 2), dt.date(2025, 3, 3)
 
 
