@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageline.llm import bpe, quality, token_files
+from stageline.llm import bpe, decontaminate, quality, token_files
 from stageline.plans.materialize import new_run_folder
 
 
@@ -45,3 +45,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(docs).select(
         F.col("row.doc_id").alias("doc_id"), *quality.STATISTICS, "base_failed", "kept", "distance"
     )
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark passage found in a document: the document, the item and how much of it is equal."""
+    return decontaminate.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

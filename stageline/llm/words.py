@@ -81,9 +81,10 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of every text."""
+def split_words(texts: pa.Array, fold: np.ndarray | None = None) -> Words:
+    """Find the words of every text; ``fold`` replaces each byte first."""
     data, offsets = text_buffer(texts)
+    data = data if fold is None else fold[data]
     inside = ~SPACE[data]
     before = np.empty(len(data), bool)
     before[:1], before[1:] = False, inside[:-1]
