@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageline.llm import bpe, decontaminate, quality, token_files
+from stageline.llm import bpe, decontaminate, near_duplicates, quality, token_files
 from stageline.plans.materialize import new_run_folder
 
 
@@ -50,3 +50,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per benchmark passage found in a document: the document, the item and how much of it is equal."""
     return decontaminate.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the class of near copies that it belongs to."""
+    return near_duplicates.classes(table(spark, folder, "documents"))
