@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageline.llm import bpe, decontaminate, near_duplicates, quality, token_files
+from stageline.llm import bpe, decontaminate, near_duplicates, quality, token_files, warc
 from stageline.plans.materialize import new_run_folder
 
 
@@ -55,3 +55,10 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the class of near copies that it belongs to."""
     return near_duplicates.classes(table(spark, folder, "documents"))
+
+
+def write_and_read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, read back from the web archive: payload size and digest, and what a revisit refers to."""
+    path = f"{new_run_folder(spark)}/archive"
+    warc.write_archive(table(spark, folder, "pages"), path)
+    return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
