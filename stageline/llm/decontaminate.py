@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stageline.llm.rows import packed, unpacked
 from stageline.llm.words import field, mix, ragged, slices, split_words
 
 #: A 1 takes part in the hash, a 0 is ignored.
@@ -153,7 +154,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text
 
         return rows.mapInArrow(run, rows.schema)
 
-    rows = docs.select(F.struct(*(F.col(f"`{c}`").alias("text_" if c == text else f"{c}_") for c in docs.columns)).alias("row"))
+    rows = packed(docs, text)
     for _, texts in blocks(benchmark, benchmark.columns[0], "text"):
         rows = clean(rows, texts)
-    return rows.select(*(F.col("row").getField("text_" if c == text else f"{c}_").alias(c) for c in docs.columns))
+    return rows.select(unpacked(docs, text)).select("row.*")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stageline.llm.rows import packed, unpacked
 from stageline.llm.words import SPACE, Words, field, hash_spans, mix, slices, split_words
 from stageline.plans.materialize import materialize
 
@@ -100,10 +101,9 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             counts = [pa.array(c, pa.int64()) for c in statistics_of(field(batch, "row.text_"))]
             yield pa.RecordBatch.from_arrays([batch.column("row"), *counts], names=["row", *STATISTICS])
 
-    rows = docs.select(F.struct(*(F.col(f"`{c}`").alias(f"{c}_") for c in docs.columns if c != text), F.col(text).alias("text_")).alias("row"))
+    rows = packed(docs, text)
     counted = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, {', '.join(f'{c} bigint' for c in STATISTICS)}")
-    names = [F.col("row").getField("text_" if c == text else f"{c}_").alias(c) for c in docs.columns]
-    return counted.select(F.struct(*names).alias("row"), *STATISTICS)
+    return counted.select(unpacked(docs, text), *STATISTICS)
 
 
 def base_failed() -> Column:

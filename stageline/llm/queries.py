@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageline.llm import bpe, decontaminate, near_duplicates, quality, token_files, warc
+from stageline.llm import bpe, decontaminate, near_duplicates, quality, repeats, token_files, warc
 from stageline.plans.materialize import new_run_folder
 
 
@@ -62,3 +62,10 @@ def write_and_read_archive(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_run_folder(spark)}/archive"
     warc.write_archive(table(spark, folder, "pages"), path)
     return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, those in passages of 20 words that occur earlier, and a digest of the rest."""
+    cut = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.coalesce("row.text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))

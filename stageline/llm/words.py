@@ -131,3 +131,13 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(
         pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
     )
+
+
+def text_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A text column whose values lie one after another in ``data``."""
+    return binary_column(data, offsets).cast(pa.string())
+
+
+def hash_pairs(row: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """One hash of a row number and a 64-bit value."""
+    return mix(value.view(np.uint64) ^ mix((row.astype(np.uint64) + np.uint64(1)) * _MULTIPLY))
