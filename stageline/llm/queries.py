@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageline.llm import bpe, decontaminate, near_duplicates, quality, repeats, token_files, warc
+from stageline.llm import bpe, decontaminate, language, near_duplicates, quality, repeats, token_files, toxicity, warc
 from stageline.plans.materialize import new_run_folder
 
 
@@ -69,3 +69,23 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("row.text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
     return cut.select("row.doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def held_out() -> Column:
+    """A fifth of all documents, which models are not trained on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity, by a model trained on the documents that are not held out."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.train(docs.where(~held_out()), labels.where(~held_out()))
+    scored = toxicity.score_documents(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language, by a model trained on the documents that are not held out."""
+    docs = table(spark, folder, "documents")
+    model = language.train(docs.where(~held_out()))
+    return language.predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
