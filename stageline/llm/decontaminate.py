@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from stageline.llm.rows import packed, unpacked
 from stageline.llm.words import field, mix, ragged, slices, split_words
@@ -126,6 +127,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kinds = source.schema["key"].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
 
+    item_type = to_arrow_type(benchmark.schema[item].dataType)
+
     def search(items: list, texts: list[str]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             passages = Passages(texts)
@@ -133,7 +136,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
                 found = passages.find(batch.column("text"))
                 if found:
                     rows, which, *counts = zip(*found, strict=True)
-                    columns = [batch.column("key").take(pa.array(rows)), pa.array([items[k] for k in which]), *(pa.array(c, pa.int64()) for c in counts)]
+                    columns = [batch.column("key").take(pa.array(rows)), pa.array([items[k] for k in which], item_type), *(pa.array(c, pa.int64()) for c in counts)]
                     yield pa.RecordBatch.from_arrays(columns, names=[key, item, "first_word", "n_compared", "n_equal"])
 
         return source.mapInArrow(run, f"`{key}` {kinds[0]}, `{item}` {kinds[1]}, first_word bigint, n_compared bigint, n_equal bigint")
