@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stageline.llm.rows import map_batches
 from stageline.llm.words import SPACE, binary_column, hash_spans, ragged, slices, text_buffer
 
 #: Fragments whose ids a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+
+#: Fragments that the tokenizer gets at once; its results take far more memory than the ids.
+AT_ONCE = 5000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -71,8 +75,12 @@ class FragmentEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, names: list[int], data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
-        raw = data.tobytes()
-        found = self.encode([raw[a:b].decode("utf-8") for a, b in zip(start.tolist(), end.tolist(), strict=True)])
+        for k in range(0, len(names), AT_ONCE):
+            part = slice(k, k + AT_ONCE)
+            self._learn_part(names[part], [data[a:b].tobytes().decode("utf-8") for a, b in zip(start[part].tolist(), end[part].tolist(), strict=True)])
+
+    def _learn_part(self, names: list[int], texts: list[str]) -> None:
+        found = self.encode(texts)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for one in found for i in one), np.uint32, int(lengths.sum()))
         if self.used + len(ids) > len(self.pool):
@@ -139,7 +147,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
-    return source.mapInArrow(run, f"`{key}` {kind}, n_tokens bigint, ids binary")
+    return map_batches(source, run, f"`{key}` {kind}, n_tokens bigint, ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str, key: str = "doc_id") -> DataFrame:
@@ -161,4 +169,4 @@ def decode_documents(encoded: DataFrame, tokenizer: str, key: str = "doc_id") ->
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{schema}, decoded string")
+    return map_batches(encoded, run, f"{schema}, decoded string")

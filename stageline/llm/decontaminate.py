@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stageline.llm.rows import packed, unpacked
+from stageline.llm.rows import map_batches, packed, unpacked
 from stageline.llm.words import field, mix, ragged, slices, split_words
 
 #: A 1 takes part in the hash, a 0 is ignored.
@@ -139,7 +139,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
                     columns = [batch.column("key").take(pa.array(rows)), pa.array([items[k] for k in which], item_type), *(pa.array(c, pa.int64()) for c in counts)]
                     yield pa.RecordBatch.from_arrays(columns, names=[key, item, "first_word", "n_compared", "n_equal"])
 
-        return source.mapInArrow(run, f"`{key}` {kinds[0]}, `{item}` {kinds[1]}, first_word bigint, n_compared bigint, n_equal bigint")
+        return map_batches(source, run, f"`{key}` {kinds[0]}, `{item}` {kinds[1]}, first_word bigint, n_compared bigint, n_equal bigint")
 
     return reduce(DataFrame.unionAll, (search(*block) for block in blocks(benchmark, item, text)))
 
@@ -155,7 +155,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text
                 keep[[found[0] for found in passages.find(field(batch, "row.text_"))]] = False
                 yield batch.filter(pa.array(keep))
 
-        return rows.mapInArrow(run, rows.schema)
+        return map_batches(rows, run, rows.schema)
 
     rows = packed(docs, text)
     for _, texts in blocks(benchmark, benchmark.columns[0], "text"):

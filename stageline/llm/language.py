@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageline.llm.decontaminate import FOLD
+from stageline.llm.rows import map_batches
 from stageline.llm.words import Words, hash_spans, mix, ragged, slices, split_words
 
 #: Bits of a hashed feature that choose its weights.
@@ -33,7 +34,7 @@ AFFIX, PIECE = 4, 3
 STEPS, SEQUENCES, LENGTH, RATE = 300, 256, 32, 0.05
 
 #: Text handled at once; longer stretches mean fewer steps through the words of a text.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 
 @dataclass
@@ -204,7 +205,7 @@ def predict(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "tex
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     if not names:
         return source.select(F.col("key").alias(key), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.create_map().cast("map<string, double>").alias("shares"))
-    out = source.mapInArrow(run, f"key {source.schema['key'].dataType.simpleString()}, shares array<double>, letters boolean")
+    out = map_batches(source, run, f"key {source.schema['key'].dataType.simpleString()}, shares array<double>, letters boolean")
     best, known = F.array_max("shares"), F.array(*map(F.lit, names))
     found = F.col("letters") & (best > 0)
     return out.select(

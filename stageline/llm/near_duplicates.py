@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stageline.llm.rows import map_batches
 from stageline.llm.saved import Saved
 from stageline.llm.words import binary_column, mix, slices, split_words
 
@@ -139,7 +140,7 @@ def signed(docs: DataFrame) -> DataFrame:
             ).filter(filled)
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(run, f"key {kind}, content binary, bands array<bigint>, signature binary, shingles binary")
+    return map_batches(docs, run, f"key {kind}, content binary, bands array<bigint>, signature binary, shingles binary")
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +235,7 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     sets = vectors.select("key", "shingles")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     kind = source.schema["key"].dataType.simpleString()
-    links = saved.table(both.mapInArrow(_alike, f"a {kind}, b {kind}"), "links")
+    links = saved.table(map_batches(both, _alike, f"a {kind}, b {kind}"), "links")
     labels = components(links, saved)
 
     named = members.where("size > 2").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))

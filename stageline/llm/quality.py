@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageline.llm.rows import packed, unpacked
+from stageline.llm.rows import map_batches, packed, unpacked
 from stageline.llm.words import SPACE, Words, field, hash_spans, mix, slices, split_words
 from stageline.plans.materialize import materialize
 
@@ -102,7 +102,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), *counts], names=["row", *STATISTICS])
 
     rows = packed(docs, text)
-    counted = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, {', '.join(f'{c} bigint' for c in STATISTICS)}")
+    counted = map_batches(rows, run, f"row {rows.schema['row'].dataType.simpleString()}, {', '.join(f'{c} bigint' for c in STATISTICS)}")
     return counted.select(unpacked(docs, text), *STATISTICS)
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageline.llm.rows import packed, unpacked
+from stageline.llm.rows import map_batches, packed, unpacked
 from stageline.llm.saved import Saved
 from stageline.llm.words import field, hash_pairs, mix, ragged, slices, split_words, text_column
 
@@ -182,7 +182,7 @@ def _all_stretches(docs: DataFrame, window: int) -> DataFrame:
             once = np.unique(hash_pairs(found.text, keys), return_index=True)[1]
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(found.text[once])), pa.array(keys[once])], names=["key", "stretch"])
 
-    return docs.mapInArrow(run, f"key {docs.schema['key'].dataType.simpleString()}, stretch bigint")
+    return map_batches(docs, run, f"key {docs.schema['key'].dataType.simpleString()}, stretch bigint")
 
 
 def _single_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -200,7 +200,7 @@ def _single_windows(docs: DataFrame, window: int) -> DataFrame:
             once = np.unique(hash_pairs(text, windows), return_index=True)[1]
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text[once])), pa.array(windows[once])], names=["key", "window"])
 
-    return docs.mapInArrow(run, f"key {docs.schema['key'].dataType.simpleString()}, window bigint")
+    return map_batches(docs, run, f"key {docs.schema['key'].dataType.simpleString()}, window bigint")
 
 
 def repeated_windows(docs: DataFrame, window: int, saved: Saved) -> DataFrame:
@@ -279,6 +279,6 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
             yield pa.RecordBatch.from_arrays([batch.column("row"), cut, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], names=["row", "cut", "n_words", "n_removed"])
 
     short = rows.schema["row"].dataType.simpleString()
-    out = marked.mapInArrow(run, f"row {short}, cut string, n_words bigint, n_removed bigint")
+    out = map_batches(marked, run, f"row {short}, cut string, n_words bigint, n_removed bigint")
     cut = F.when(F.col("row.text_").isNotNull(), F.col("cut"))
     return out.select(unpacked(docs, text, cut), "n_words", "n_removed")

@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(rows: DataFrame, run: Callable, schema) -> DataFrame:
+    """Run a function over the Arrow batches of ``rows``.
+
+    Batches are bounded by bytes, as texts may be long.  The setting stays in
+    the session, because the result is lazy; one that is there is kept.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES, str(8 << 20))
+    return rows.mapInArrow(run, schema)
+
 
 def _inner(column: str, text: str) -> str:
     return "text_" if column == text else f"{column}_"

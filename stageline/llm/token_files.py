@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stageline.llm.bpe import FragmentEncoder
+from stageline.llm.rows import map_batches
 from stageline.llm.words import binary_column, slices, split_words
 
 #: Bits between two entries of the rank directory.
@@ -106,7 +107,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, ke
 
     ordered = source.repartitionByRange("key").sortWithinPartitions("key", "text")
     schema = f"first_key {kind}, number int, n_ids bigint, keys array<{kind}>, starts array<bigint>, {LEVELS}"
-    ordered.mapInArrow(run, schema).write.parquet(f"{path}/segments")
+    map_batches(ordered, run, schema).write.parquet(f"{path}/segments")
     before = Window.orderBy("first_key", "number").rowsBetween(Window.unboundedPreceding, -1)
     sizes = spark.read.parquet(f"{path}/segments").select("first_key", "number", "n_ids")
     sizes.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0))).write.parquet(f"{path}/index")
@@ -139,7 +140,7 @@ def read_token_file(spark: SparkSession, path: str, key: str = "doc_id") -> Data
                     names=[key, "start", "n_tokens", "ids"],
                 )
 
-    return joined.mapInArrow(run, f"`{key}` {kind}, start bigint, n_tokens bigint, ids binary")
+    return map_batches(joined, run, f"`{key}` {kind}, start bigint, n_tokens bigint, ids binary")
 
 
 def read_ids_at(spark: SparkSession, path: str, positions: list[int]) -> DataFrame:
@@ -155,4 +156,4 @@ def read_ids_at(spark: SparkSession, path: str, positions: list[int]) -> DataFra
                 found = [id_at(row["levels"], p - row["start"]) for p in row["positions"]]
                 yield pa.RecordBatch.from_arrays([pa.array(row["positions"], pa.int64()), pa.array(found, pa.int64())], names=["position", "id"])
 
-    return _segments(spark, path, hits).select("levels", "start", "positions").mapInArrow(run, "position bigint, id bigint")
+    return map_batches(_segments(spark, path, hits).select("levels", "start", "positions"), run, "position bigint, id bigint")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageline.llm.decontaminate import FOLD
+from stageline.llm.rows import map_batches
 from stageline.llm.words import binary_column, hash_pairs, slices, split_words
 
 #: Bits of a hashed word that choose its weight.
@@ -104,7 +105,7 @@ def _sampled_features(docs: DataFrame, ids: DataFrame) -> list[np.ndarray]:
             yield pa.RecordBatch.from_arrays([binary_column(buckets.view(np.uint8), bounds * 4)], names=["buckets"])
 
     chosen = docs.join(F.broadcast(ids), "key").select("text")
-    return [np.frombuffer(row[0], np.int32) for row in chosen.mapInArrow(run, "buckets binary").collect()]
+    return [np.frombuffer(row[0], np.int32) for row in map_batches(chosen, run, "buckets binary").collect()]
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
@@ -136,4 +137,4 @@ def score_documents(docs: DataFrame, model: Model, key: str = "doc_id", text: st
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found)], names=[key, "score"])
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return source.mapInArrow(run, f"`{key}` {source.schema['key'].dataType.simpleString()}, score double")
+    return map_batches(source, run, f"`{key}` {source.schema['key'].dataType.simpleString()}, score double")

@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stageline.llm.rows import map_batches
 from stageline.llm.saved import Saved
 
 #: Payloads of fewer bytes are stored again rather than referred to.
@@ -151,7 +152,7 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
         for frame in compress(rows):
             yield pa.RecordBatch.from_arrays([pa.array([frame + LINE_END], pa.binary())], names=["frame"])
 
-    frames = records.mapInArrow(run, "frame binary")
+    frames = map_batches(records, run, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", "\n").text(path)
     saved.drop("revisits")
 
@@ -177,4 +178,4 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()),
     ])
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(run, "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary")
+    return map_batches(files, run, "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary")

@@ -23,7 +23,7 @@ _FINISH = np.uint64(0xD6E8FEB86659FD93)
 _LANES = np.array([(1 << (8 * k)) - 1 for k in range(8)] + [2**64 - 1], dtype=np.uint64)
 
 #: Bytes of text handled at once; bounds the size of the arrays below.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 @dataclass
@@ -105,14 +105,14 @@ def field(batch: pa.RecordBatch, column: str) -> pa.Array:
     return pc.struct_field(values, inner) if inner else values
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 0) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about ``limit`` bytes of a text or binary column; rows stay whole."""
     for batch in batches:
         if not batch.num_rows:
             continue
         values = field(batch, column)
         size = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        group = size // limit
+        group = size // (limit or SLICE_BYTES)
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b > a:
