@@ -157,16 +157,14 @@ def failed_reload_keeps_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage the last loadable deal_info day before 2025-04-14, then try the
     2025-04-14 batch; a refused batch leaves the staged table as it was."""
     days = [d for d in loadable_days(spark, base_dir, "deal_info") if d < dt.date(2025, 4, 14)]
-    current = _stage(spark, base_dir, "deal_info", days[-1]) if days else None
+    loaded = _stage(spark, base_dir, "deal_info", days[-1]) if days else None
     try:
-        current = _stage(spark, base_dir, "deal_info", dt.date(2025, 4, 14))
+        loaded = _stage(spark, base_dir, "deal_info", dt.date(2025, 4, 14))
     except S.StagingError:
         pass
-    if current is None:
+    if loaded is None:
         raise S.StagingError("deal_info: no loadable batch")
-    # The snapshot the table points to after the attempt (stable if the
-    # table is replaced again later).
-    return ascii_columns(current.read(spark))
+    return ascii_columns(spark.table(catalog.table_name(S.DEFAULT_NAMESPACE, "deal_info")))
 
 
 def create_stage_namespace(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,16 +192,12 @@ def run_load_requests(spark: SparkSession, base_dir: str, state_dir: str | None
     return S.replay_requests(spark, read_landing(spark, base_dir), state_dir)
 
 
-def latest_request_id(spark: SparkSession, base_dir: str) -> int:
-    """The most recent load request (latest requested_at; ties: larger id)."""
-    requests = read_landing(spark, base_dir).requests
-    row = requests.agg(F.max_by("request_id", F.struct("requested_at", "request_id"))).first()
-    return row[0]
-
-
 def stage_latest_request(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the most recent load request, as the daily entry point does."""
-    return stage_daily_tables(spark, base_dir, latest_request_id(spark, base_dir))
+    """Run the latest load request whose names all load; without one nothing is staged and no row returned."""
+    request_id = S.latest_loadable_request(spark, read_landing(spark, base_dir))
+    if request_id is None:
+        return spark.createDataFrame([], "table_name string, row_count bigint, column_count bigint")
+    return stage_daily_tables(spark, base_dir, request_id)
 
 
 # An embedded, in-memory Derby database: private to this JVM, no server.

@@ -145,7 +145,9 @@ def explain_failure(parsed: ParsedExports, membership: DataFrame, keys: tuple, k
         cond = c if cond is None else cond & c
     files = membership.where(cond).select("file_id")
     bad = parsed.status.join(files, "file_id", "left_semi").where("not valid").select("path", "error")
-    return "; ".join(f"{r.path}: {r.error}" for r in bad.limit(limit).collect())
+    named = "; ".join(f"{r.path}: {r.error}" for r in bad.limit(limit).collect())
+    more = bad.count() - limit
+    return f"{named}; and {more} more, listed by validate_export_files" if more > 0 else named
 
 
 def write_batches(
@@ -184,9 +186,16 @@ def write_batches(
         if hasattr(sink, "write_group"):
             paths.update(sink.write_group(spark, namespace, name, data.select(*cols, "_batch"), numbered))
             continue
-        data.select(*cols, "_batch").write.partitionBy("_batch").parquet(root)
-        for key, i in numbered.items():
-            paths[key] = f"{root}/_batch={i}"
+        # a helper name that no column of the files has
+        taken = {n.lower() for n, _ in table_columns(list(signature))}
+        helper = next(h for h in ("_batch" + "_" * k for k in range(len(taken) + 1)) if h not in taken)
+        numbers = ids.select("file_id", F.col("_batch").alias("batch_number"))
+        data = parsed.data_records.join(numbers, "file_id")
+        data.select(*cols, F.col("batch_number").alias(helper)).write.partitionBy(helper).parquet(root)
+        for b in group:
+            paths[b.key] = f"{root}/{helper}={numbered[b.key]}"
+            if not b.data_rows:  # no row, no file: leave one that holds the schema
+                spark.createDataFrame([], _schema(table_columns(list(signature)))).write.parquet(paths[b.key])
     return paths
 
 
@@ -263,8 +272,6 @@ def stage_batch(
     Raises :class:`StagingError` when the day has no files or any file fails
     validation or the headers differ; the table is then left unchanged.
     """
-    sink = sink or CatalogSink()
-    sink.prepare(spark, namespace)
     deliveries = current_deliveries(landing.files, None if as_of is None else F.lit(as_of))
     if batch_date is None:
         batch_date = newest_batch_date(deliveries, dataset)
@@ -303,6 +310,24 @@ def request_membership(landing: Landing, requests: DataFrame) -> DataFrame:
     )
 
 
+def latest_loadable_request(spark: SparkSession, landing: Landing, parse_options: dict | None = None) -> int | None:
+    """The latest request that has names and whose names would all load, or None.
+
+    All requests are checked in one parse; nothing is staged.
+    """
+    keys = ("request_id", "table_name")
+    names = request_names(landing.requests).select(*keys, "requested_at").distinct()
+    membership = request_membership(landing, landing.requests)
+    whole = names.join(membership.select(*keys).distinct().withColumn("found", F.lit(True)), list(keys), "left")
+    whole = whole.groupBy("request_id", "requested_at").agg(F.count("*").alias("n"), F.count("found").alias("found")).where("n = found")
+    asked = {r.request_id: r.n for r in whole.orderBy(F.desc("requested_at"), F.desc("request_id")).collect()}
+    membership = membership.join(whole.select("request_id"), "request_id", "left_semi")
+    parsed = ParsedExports(landing.lines, _with_meta(landing, membership.select("file_id").distinct()), **(parse_options or {}))
+    loadable = [b.key[0] for b in evaluate_batches(parsed, membership, keys).values() if b.loadable]
+    parsed.release()
+    return next((request for request, n in asked.items() if loadable.count(request) == n), None)
+
+
 def stage_request(spark: SparkSession, landing: Landing, request_id: int, sink=None, parse_options=None) -> DataFrame:
     """Run one load request: stage each named table of its day, then report.
 

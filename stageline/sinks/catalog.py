@@ -2,10 +2,10 @@
 
 A load writes its rows to a fresh snapshot folder under the namespace's
 location, never touching the data the current table reads.  Only when the
-write has finished does the catalog switch: ``DROP TABLE`` (external, so the
-old snapshot's files stay) and ``CREATE TABLE ... LOCATION`` the new
-snapshot.  A failed load therefore leaves the old table exactly as it was,
-and a reader never sees a partially written table.  Between the two catalog
+write has finished does the catalog switch: ``CREATE TABLE ... LOCATION`` the
+new snapshot under a passing name, ``DROP TABLE`` the old one (external, so its
+files stay) and rename.  A failed load therefore leaves the old table exactly as it was,
+and a reader never sees a partially written table.  Between the last two
 statements the name is briefly absent; :func:`publish_view` gives a
 publication with no such gap.
 
@@ -66,10 +66,15 @@ def write_snapshot(df: DataFrame, namespace: str, name: str) -> str:
 
 
 def point_table(spark: SparkSession, namespace: str, name: str, path: str, schema: StructType) -> None:
-    """Make ``namespace.name`` an external Parquet table over ``path``."""
-    full = table_name(namespace, name)
+    """Make ``namespace.name`` an external Parquet table over ``path``.
+
+    The new table is created under another name first, so whatever fails
+    there leaves the old one in place.
+    """
+    full, new = table_name(namespace, name), table_name(namespace, f"{name}__new_{uuid.uuid4().hex[:12]}")
+    spark.sql(f"CREATE TABLE {new} ({schema_ddl(schema)}) USING parquet LOCATION '{_sql_string(path)}'")
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"CREATE TABLE {full} ({schema_ddl(schema)}) USING parquet LOCATION '{_sql_string(path)}'")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {full}")
 
 
 def replace_table(df: DataFrame, namespace: str, name: str) -> str:

@@ -223,3 +223,22 @@ def test_profile_of_staged_table(spark):
     assert rows["a"].rows == 3 and rows["a"].nulls == 1 and rows["a"].min_value == "1" and rows["a"].max_value == "3"
     assert rows["b"].data_type == "string" and rows["b"].distinct_estimate == 2
     assert rows["c"].data_type == "boolean" and rows["c"].nulls == 1
+
+
+def test_failed_switch_keeps_the_old_table(spark):
+    space = ns()
+    landing = build(spark, [{"data": b"a;b\n1;x\n", "day": D1}])
+    staged = S.stage_batch(spark, landing, "deal_info", namespace=space)
+    broken = staged.schema.add("a", "string")  # a repeated column makes the new table fail
+    with pytest.raises(Exception, match="COLUMN_ALREADY_EXISTS"):
+        catalog.point_table(spark, space, "deal_info", staged.path, broken)
+    assert table_rows(spark, space, "deal_info") == [(1, "x")]
+
+
+def test_column_named_like_the_batch_number_and_header_only_view(spark):
+    space = ns()
+    S.stage_batch(spark, build(spark, [{"data": b"_batch;b\n1;x\n", "day": D1}]), "deal_info", namespace=space)
+    assert table_rows(spark, space, "deal_info") == [(1, "x")]
+    staged = S.stage_batch(spark, build(spark, [{"data": b"a;b\n", "day": D1}]), "deal_info", namespace=space)
+    catalog.publish_view(spark, space, "shown", staged.path)
+    assert spark.table(catalog.table_name(space, "shown")).columns == ["a", "b"]
