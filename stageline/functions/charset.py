@@ -36,6 +36,24 @@ def has_undefined_byte(latin1_text: Column) -> Column:
     return F.instr(latin1_text, chr(UNDEFINED_BYTE)) > 0
 
 
+#: Encodings of delimited files.  In both, the bytes of quotes, delimiters and line ends stand for nothing else.
+ENCODINGS = ("cp1251", "utf-8")
+
+
+def _utf8(latin1_text: Column) -> Column:
+    return F.try_validate_utf8(F.encode(latin1_text, "ISO-8859-1").cast("string"))
+
+
+def read_as(latin1_text: Column, encoding: str) -> Column:
+    """Re-read ISO-8859-1 decoded text in one of :data:`ENCODINGS`."""
+    return latin1_to_cp1251(latin1_text) if encoding == "cp1251" else _utf8(latin1_text)
+
+
+def undefined_in(latin1_text: Column, encoding: str) -> Column:
+    """True when ISO-8859-1 decoded text holds bytes that the encoding doesn't define."""
+    return has_undefined_byte(latin1_text) if encoding == "cp1251" else _utf8(latin1_text).isNull()
+
+
 def decode_cp1251(raw: Column) -> Column:
     """Decode Windows-1251 bytes; null when the undefined byte occurs."""
     lat = latin1(raw)

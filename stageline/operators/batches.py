@@ -67,9 +67,12 @@ def batch_types(parsed: ParsedExports, membership: DataFrame, keys=BATCH_KEYS, s
 
 def apply_inferred_types(parsed: ParsedExports, membership: DataFrame, keys=BATCH_KEYS) -> DataFrame:
     """Every cell of every loadable batch converted to its column's type."""
-    types = batch_types(parsed, membership, keys).select(*keys, "column_no", "data_type")
-    cells = parsed.padded_cells(valid_only=True).join(membership.select(*keys, "file_id"), "file_id")
-    joined = cells.join(types, [*keys, "column_no"])
+    column = F.struct("column_no", "data_type")
+    types = batch_types(parsed, membership, keys).groupBy(*keys).agg(F.array_sort(F.collect_list(column)).alias("types"))
+    per_file = membership.select(*keys, "file_id").join(types, [*keys]).select("file_id", "types")
+    joined = parsed.join_files(parsed.padded_cells(valid_only=True), per_file).withColumn(
+        "data_type", F.element_at("types", F.col("column_no").cast("int"))["data_type"]
+    )
     value = nullify_markers(F.col("cell"))
     return joined.select(
         "file_id",

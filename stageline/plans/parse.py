@@ -23,7 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stageline.functions.charset import has_undefined_byte, latin1, latin1_to_cp1251
+from stageline.functions.charset import latin1, read_as, undefined_in
 from stageline.functions.dialect import BLANK_CELL, detect_delimiter, split_cells, strip_line_end
 from stageline.functions.names import header_names
 from stageline.operators.quotes import DEFAULT_CHUNK_LINES, line_transitions, resolve_chunks, scan_chunks
@@ -34,11 +34,6 @@ from stageline.sources.lines import first_lines, line_span, restrict_lines
 # prefix count over blocks of this many record numbers.
 DEFAULT_CHUNK_RECORDS = 4096
 
-# Per-file tables (a few small columns per file) are broadcast to joins with
-# record-level data when the parse covers at most this many files; beyond
-# that the joins shuffle on file_id and rely on adaptive skew-join splitting.
-BROADCAST_FILES = 200_000
-
 # Faults that make a file unloadable, in the order they are reported.
 FAULTS = ("empty_file", "undefined_byte", "stray_quote", "unclosed_quote", "long_row")
 
@@ -48,6 +43,7 @@ class ParsedExports:
 
     ``deliveries`` needs ``file_id`` and may carry ``dataset``, ``batch_date``,
     ``path`` and ``received_at``; ``lines`` is the export_lines table.
+    ``delimiter`` holds for all files; without it, each file's first line tells.
     """
 
     def __init__(
@@ -57,7 +53,11 @@ class ParsedExports:
         chunk_lines: int = DEFAULT_CHUNK_LINES,
         chunk_records: int = DEFAULT_CHUNK_RECORDS,
         keep: bool = True,
+        delimiter: str | None = None,
+        encoding: str = "cp1251",
     ):
+        self.delimiter = delimiter
+        self.encoding = encoding
         self.deliveries = deliveries
         self.chunk_lines = int(chunk_lines)
         self.chunk_records = int(chunk_records)
@@ -70,16 +70,19 @@ class ParsedExports:
         return materialize(df, name, self._folder) if self._folder else df
 
     @cached_property
-    def _few_files(self) -> bool:
-        return self.files.count() <= BROADCAST_FILES
+    def _blocks(self) -> DataFrame:
+        """Per file: every block of ``chunk_records`` record numbers."""
+        last = F.expr(f"last_record_no div {self.chunk_records}")
+        return self._scan[1].select("file_id", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
 
-    def per_file(self, df: DataFrame) -> DataFrame:
-        """Hint a per-file table for broadcast when the file count bounds its size.
+    def join_files(self, records: DataFrame, per_file: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a per-file table to rows that have ``file_id`` and ``record_no``.
 
-        Record-level data joined on file_id would otherwise put the largest
-        file's records in one task.
+        The key is the file and a block of its record numbers, so the records
+        of one very large file stay spread over many tasks.
         """
-        return F.broadcast(df) if self._few_files else df
+        keyed = records.withColumn("block", F.expr(f"record_no div {self.chunk_records}"))
+        return keyed.join(per_file.join(self._blocks, "file_id"), ["file_id", "block"], how).drop("block")
 
     def release(self) -> None:
         """Delete this parse's written intermediate results."""
@@ -100,7 +103,7 @@ class ParsedExports:
             "file_id",
             "first_line_no",
             "last_line_no",
-            detect_delimiter(latin1(F.col("first_raw"))).alias("delimiter"),
+            (F.lit(self.delimiter) if self.delimiter else detect_delimiter(latin1(F.col("first_raw")))).alias("delimiter"),
         )
         return self._keep(files, "files")
 
@@ -115,7 +118,7 @@ class ParsedExports:
         lines = self.lines.withColumn("chunk", F.expr(f"line_no div {c}")).join(chunks, ["file_id", "chunk"])
         lat = latin1(F.col("raw"))
         lines = lines.select("file_id", "chunk", "line_no", "delimiter", lat.alias("lat"))
-        lines = lines.withColumn("bad", has_undefined_byte(F.col("lat")))
+        lines = lines.withColumn("bad", undefined_in(F.col("lat"), self.encoding))
         # The within-chunk window pass is written once: the chunk summaries
         # read a few of its columns, and applying the chunk start states is
         # then a map-side join instead of a second window pass.
@@ -151,12 +154,12 @@ class ParsedExports:
             "stray",
             F.lit(False).alias("open_end"),
         )
-        # The record left open at the end of a file runs to its last line;
-        # its text is not gathered (the file fails anyway), so no record can
-        # pull an unbounded part of a file into one group.
-        ends = self.per_file(ends.select("file_id", "ends_in_quote", "last_record_no"))
-        parts = states.where(~whole).join(ends, "file_id")
-        gather = ~(F.col("ends_in_quote") & (F.col("record_no") == F.col("last_record_no")))
+        # A quote opened by mistake can swallow thousands of lines, but then
+        # its file is refused: text is gathered for files without faults only.
+        faulty = states.groupBy("file_id").agg(F.bool_or(F.col("bad") | F.col("stray")).alias("faulty"))
+        clean = ends.where("not ends_in_quote").join(faulty.where("not faulty"), "file_id").select("file_id", F.lit(True).alias("clean"))
+        parts = self.join_files(states.where(~whole), clean, "left")
+        gather = F.col("clean")
         multi = parts.groupBy("file_id", "record_no").agg(
             F.min("line_no").alias("first_line_no"),
             F.max("line_no").alias("last_line_no"),
@@ -171,7 +174,7 @@ class ParsedExports:
             "first_line_no",
             "last_line_no",
             "delimiter",
-            F.array_join(F.transform("parts", lambda p: p["lat"]), "").alias("lat"),
+            F.when(F.size("parts") > 0, F.array_join(F.transform("parts", lambda p: p["lat"]), "")).alias("lat"),
             "bad_byte",
             "stray",
             "open_end",
@@ -185,7 +188,7 @@ class ParsedExports:
             "first_line_no",
             "last_line_no",
             "delimiter",
-            latin1_to_cp1251(strip_line_end(F.col("lat"))).alias("text"),
+            read_as(strip_line_end(F.col("lat")), self.encoding).alias("text"),
             "bad_byte",
             "stray",
             "open_end",
@@ -224,7 +227,7 @@ class ParsedExports:
     def parsed_records(self) -> DataFrame:
         """Records of files that parse: no 0x98, stray or unclosed quote."""
         ok = self.file_stats.where("parse_ok").select("file_id")
-        return self.records.join(self.per_file(ok), "file_id", "left_semi")
+        return self.join_files(self.records, ok, "left_semi")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -232,7 +235,7 @@ class ParsedExports:
         the widest record's field count and record counts."""
         stats = self.file_stats.where("parse_ok").drop("undefined_byte", "stray_quote", "unclosed_quote", "parse_ok")
         head = self.records.join(
-            self.per_file(stats.select("file_id", F.col("header_no").alias("record_no"))), ["file_id", "record_no"]
+            stats.select("file_id", F.col("header_no").alias("record_no")), ["file_id", "record_no"]
         ).select("file_id", F.col("cells").alias("header_cells"))
         return stats.join(head, "file_id", "left").select(
             "*",
@@ -282,9 +285,7 @@ class ParsedExports:
         head = self.status.where("parsed and header_no is not null").select(
             "file_id", "header_no", "header_fields", "blank_records", "record_count"
         )
-        data = rec.where(~F.col("is_blank")).join(self.per_file(head), "file_id").where(
-            F.col("record_no") > F.col("header_no")
-        )
+        data = self.join_files(rec.where(~F.col("is_blank")), head).where(F.col("record_no") > F.col("header_no"))
 
         # Blank records before each data record, by blocks of record numbers:
         # a block lists at most chunk_records blank numbers, and a per-file
@@ -304,11 +305,7 @@ class ParsedExports:
             F.coalesce(F.sum(F.coalesce("n", F.lit(0))).over(wb), F.lit(0)).alias("before"),
             "blank_nos",
         )
-        # Blocks exist only for files with blank records; the table is small
-        # unless blank lines are everywhere, so it gets the same size rule.
-        data = data.withColumn("block", F.expr(f"record_no div {b}")).join(
-            self.per_file(blocks), ["file_id", "block"], "left"
-        )
+        data = data.withColumn("block", F.expr(f"record_no div {b}")).join(blocks, ["file_id", "block"], "left")
         in_block = F.coalesce(
             F.size(F.filter("blank_nos", lambda n: n < F.col("record_no"))), F.lit(0)
         )
@@ -329,7 +326,7 @@ class ParsedExports:
         """
         data = self.data_records
         if valid_only:
-            data = data.join(self.per_file(self.status.where("valid").select("file_id")), "file_id", "left_semi")
+            data = self.join_files(data, self.status.where("valid").select("file_id"), "left_semi")
         return data.select(
             "file_id",
             "record_no",

@@ -99,16 +99,6 @@ def table_columns(columns: list) -> list:
     return [(n, t) for n, (_, t) in zip(names, columns)]
 
 
-def typed_rows(parsed: ParsedExports, file_ids: DataFrame, columns: list) -> DataFrame:
-    """Data records of the given files as typed, named columns."""
-    data = parsed.data_records.join(file_ids, "file_id", "left_semi")
-    cols = [
-        cast_value(nullify_markers(F.get("cells", i)), t).alias(n)
-        for i, (n, t) in enumerate(table_columns(columns))
-    ]
-    return data.select(*cols)
-
-
 def evaluate_batches(parsed: ParsedExports, membership: DataFrame, keys: tuple) -> dict:
     """Validation and column types of every batch, keyed by its key tuple.
 
@@ -178,7 +168,7 @@ def write_batches(
             [(*k, i) for k, i in numbered.items()], [*keys, "_batch"]
         ) if keys else None
         ids = membership.join(F.broadcast(rows), list(keys)).select("file_id", "_batch")
-        data = parsed.data_records.join(ids, "file_id")
+        data = parsed.join_files(parsed.data_records, ids)
         cols = [
             cast_value(nullify_markers(F.get("cells", i)), t).alias(n)
             for i, (n, t) in enumerate(table_columns(list(signature)))
@@ -190,7 +180,7 @@ def write_batches(
         taken = {n.lower() for n, _ in table_columns(list(signature))}
         helper = next(h for h in ("_batch" + "_" * k for k in range(len(taken) + 1)) if h not in taken)
         numbers = ids.select("file_id", F.col("_batch").alias("batch_number"))
-        data = parsed.data_records.join(numbers, "file_id")
+        data = parsed.join_files(parsed.data_records, numbers)
         data.select(*cols, F.col("batch_number").alias(helper)).write.partitionBy(helper).parquet(root)
         for b in group:
             paths[b.key] = f"{root}/{helper}={numbered[b.key]}"

@@ -8,23 +8,10 @@ from pyspark.sql import functions as F
 from stageline.functions.charset import has_undefined_byte, latin1, latin1_to_cp1251
 from stageline.functions.dialect import detect_delimiter
 
-# Up to this many file ids are pushed into the Parquet scan as an IN filter
-# (row-group skipping); larger sets are applied with a join instead.
-PUSHDOWN_FILE_IDS = 20_000
 
-
-def restrict_lines(lines: DataFrame, file_ids: DataFrame, limit: int = PUSHDOWN_FILE_IDS) -> DataFrame:
-    """Lines of the given files.
-
-    A small id set (counted first, so its size is known) becomes a filter the
-    Parquet reader can use to skip row groups; otherwise a semi-join, which
-    Spark broadcasts only when the id side is small enough.
-    """
-    ids = file_ids.select("file_id").distinct()
-    sample = ids.limit(limit + 1).collect()
-    if len(sample) <= limit:
-        return lines.where(F.col("file_id").isin([r.file_id for r in sample]))
-    return lines.join(ids, "file_id", "left_semi")
+def restrict_lines(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """Lines of the given files."""
+    return lines.join(file_ids.select("file_id"), "file_id", "left_semi")
 
 
 def line_span(lines: DataFrame) -> DataFrame:

@@ -23,3 +23,21 @@ def test_parse_plan_shape(spark):
     # file spreads over many partitions.
     scan = plan_text(states)
     assert any("hashpartitioning(file_id" in line and "chunk" in line for line in scan.splitlines())
+
+
+def test_records_are_never_joined_by_file_alone(spark):
+    # The second file is made up: its stray quote swallows all later lines.
+    swallowed = b'c,d\n"1"x,"2\n' + b"3,4\n" * 2000 + b'5",6\n'
+    landing = build(spark, [{"data": b'a;b\n1;"x\ny"\n\n2;z\n'}, {"data": swallowed}])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parsed = ParsedExports(landing.lines, current_deliveries(landing.files), chunk_lines=50, chunk_records=3)
+        cells = parsed.padded_cells()
+        assert sorted((r.record_no, r.column_no, r.cell) for r in cells.collect()) == [(1, 1, "1"), (1, 2, "x\ny"), (2, 1, "2"), (2, 2, "z")]
+        joins = [line for line in plan_text(cells).splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
+        assert joins and all("block" in line for line in joins)
+        spans = parsed.records.where("file_id = 2 and last_line_no > first_line_no").collect()
+        assert [(r.first_line_no, r.last_line_no, r.cells) for r in spans] == [(10, 20020, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
