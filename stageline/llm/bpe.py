@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,8 @@ from tokenizers import Tokenizer
 from stageline.llm.rows import map_batches
 from stageline.llm.words import SPACE, binary_column, hash_spans, ragged, slices, text_buffer
 
-#: Fragments whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Fragments whose ids a Python worker remembers before it starts afresh; each takes about 32 bytes.
+REMEMBERED = 3_000_000
 
 #: Fragments that the tokenizer gets at once; its results take far more memory than the ids.
 AT_ONCE = 5000
@@ -67,50 +70,58 @@ class FragmentEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.names = np.zeros(0, np.uint64)  # sorted hashes of all fragments met
+        self.where = np.zeros(0, np.int64)  # place in the pool, and number of ids in the low 24 bits
         self.pool = np.zeros(1 << 20, np.uint32)
         self.used = 0
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, names: list[int], data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
-        for k in range(0, len(names), AT_ONCE):
-            part = slice(k, k + AT_ONCE)
-            self._learn_part(names[part], [data[a:b].tobytes().decode("utf-8") for a, b in zip(start[part].tolist(), end[part].tolist(), strict=True)])
-
-    def _learn_part(self, names: list[int], texts: list[str]) -> None:
+    def _learn(self, texts: list[str]) -> np.ndarray:
+        """Put the ids of new fragments into the pool; returns where they are."""
         found = self.encode(texts)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for one in found for i in one), np.uint32, int(lengths.sum()))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
         if self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate((self.pool[: self.used], np.zeros(max(len(ids), len(self.pool)), np.uint32)))
         self.pool[self.used : self.used + len(ids)] = ids
         at = self.used + np.cumsum(lengths) - lengths
-        self.known.update(zip(names, ((at << 24) | lengths).tolist(), strict=True))
         self.used += len(ids)
+        return (at << 24) | lengths
 
     def fragments(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all fragments, one after another, and how many each has."""
         if not len(start):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         names, sample, inverse = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
+        if len(self.names) > REMEMBERED:
             self.forget()
-        listed = names.tolist()
-        new = [k for k, name in enumerate(listed) if name not in self.known]
-        if new:
-            self._learn([listed[k] for k in new], data, start[sample[new]], end[sample[new]])
-        where = np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))[inverse]
+        at = np.searchsorted(self.names, names)
+        new = np.append(self.names, np.uint64(0))[at] != names
+        new |= at == len(self.names)
+        if new.any():
+            texts = [data[a:b].tobytes().decode("utf-8") for a, b in zip(start[sample[new]].tolist(), end[sample[new]].tolist(), strict=True)]
+            learned = [self._learn(texts[k : k + AT_ONCE]) for k in range(0, len(texts), AT_ONCE)]
+            self.names = np.insert(self.names, at[new], names[new])
+            self.where = np.insert(self.where, at[new], np.concatenate(learned))
+            at += np.cumsum(new) - new
+        where = self.where[at][inverse]
         length = where & 0xFFFFFF
         return self.pool[ragged(where >> 24, length)], length
 
 
-def encode_batches(batches: Iterator[pa.RecordBatch], column: str, path: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+@lru_cache(maxsize=1)
+def shared_encoder(path: str, run: str) -> FragmentEncoder:
+    """The encoder of one run in this Python worker: later tasks know the fragments of earlier ones, other runs start afresh."""
+    return FragmentEncoder(Tokenizer.from_file(path))
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch], column: str, path: str, run: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Encode a text column: pieces of the batches, their ids, and each row's first position in them."""
-    tokenizer = Tokenizer.from_file(path)
-    tokens = token_bytes(tokenizer)
-    free, encoder = never_joined(tokens), FragmentEncoder(tokenizer)
+    encoder = shared_encoder(path, run)
+    tokens = token_bytes(encoder.tokenizer)
+    free = never_joined(tokens)
     length = np.fromiter(map(len, tokens), np.int64, len(tokens))
     pool, at = np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(length) - length
     for batch in slices(batches, column):
@@ -139,12 +150,13 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, ids, rows in encode_batches(batches, "text", tokenizer):
+        for batch, ids, rows in encode_batches(batches, "text", tokenizer, name):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array(np.diff(rows), pa.int64()), binary_column(ids.astype("<u4").view(np.uint8), rows * 4)],
                 names=[key, "n_tokens", "ids"],
             )
 
+    name = uuid4().hex
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     return map_batches(source, run, f"`{key}` {kind}, n_tokens bigint, ids binary")

@@ -14,14 +14,14 @@ Spark commits, retries and reads them on any file system.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from stageline.llm.bpe import FragmentEncoder
+from stageline.llm.bpe import shared_encoder
 from stageline.llm.rows import map_batches
 from stageline.llm.words import binary_column, slices, split_words
 
@@ -81,12 +81,12 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, ke
     empty; rows with equal keys are ordered by their text, null keys come
     first, and other columns are not read.
     """
-    spark = docs.sparkSession
+    spark, name = docs.sparkSession, uuid4().hex
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(Tokenizer.from_file(tokenizer))
+        encoder = shared_encoder(tokenizer, name)
         for number, batch in enumerate(slices(batches, "text")):
             words = split_words(batch.column("text"))
             ids, counts = encoder.fragments(words.data, words.start, words.end)
