@@ -158,11 +158,6 @@ def stretches(names: np.ndarray, first: np.ndarray, window: int) -> Stretches:
     return Stretches(text[start], start, count, span_names(hashes, low, high[low]), span_names(hashes, start, start + count + window - 1))
 
 
-def stretch_keys(found: Stretches) -> np.ndarray:
-    """Half of a stretch's symbol, then half of its name, as signed numbers."""
-    return ((found.symbol & np.uint64(0xFFFFFFFF00000000)) | (found.name >> np.uint64(32))).view(np.int64)
-
-
 def _listed(batch: pa.RecordBatch, column: str, text: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which (row, value) pairs stand in a column of lists."""
     lists = batch.column(column)
@@ -178,11 +173,11 @@ def _all_stretches(docs: DataFrame, window: int) -> DataFrame:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"))
             found = stretches(words.names(), words.first, window)
-            keys = stretch_keys(found)
-            once = np.unique(hash_pairs(found.text, keys), return_index=True)[1]
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(found.text[once])), pa.array(keys[once])], names=["key", "stretch"])
+            once = np.unique(hash_pairs(found.text, found.name), return_index=True)[1]
+            hashes = [pa.array(column[once].view(np.int64)) for column in (found.symbol, found.name)]
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(found.text[once])), *hashes], names=["key", "symbol", "name"])
 
-    return map_batches(docs, run, f"key {docs.schema['key'].dataType.simpleString()}, stretch bigint")
+    return map_batches(docs, run, f"key {docs.schema['key'].dataType.simpleString()}, symbol bigint, name bigint")
 
 
 def _single_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -193,7 +188,7 @@ def _single_windows(docs: DataFrame, window: int) -> DataFrame:
             words = split_words(batch.column("text"))
             names = words.names()
             found = stretches(names, words.first, window)
-            open_ones = _listed(batch, "open", found.text, stretch_keys(found))
+            open_ones = _listed(batch, "open", found.text, found.name)
             start = ragged(found.start[open_ones], found.count[open_ones])
             text = np.repeat(found.text[open_ones], found.count[open_ones])
             windows = span_names(prefix_hashes(names), start, start + window).view(np.int64)
@@ -204,21 +199,24 @@ def _single_windows(docs: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, window: int, saved: Saved) -> DataFrame:
-    """Per key: the stretches and the single windows that an earlier document holds too."""
+    """Per key: the stretches and the single windows that an earlier document holds too.
+
+    Stretches of different documents are equal where both symbol and name are;
+    within one document the name, a hash of all words, tells them apart.
+    """
     rows = saved.table(_all_stretches(docs.where("key is not null"), window), "stretches")
-    symbol = F.shiftright("stretch", 32).cast("int").alias("symbol")
-    range_of = [F.min("key").alias("first"), F.max("key").alias("last"), F.min("stretch").alias("low"), F.max("stretch").alias("high")]
-    repeated = rows.groupBy(symbol).agg(*range_of).where("first != last or low != high")
+    range_of = [F.min("key").alias("first"), F.max("key").alias("last"), F.min("name").alias("low"), F.max("name").alias("high")]
+    repeated = rows.groupBy("symbol").agg(*range_of).where("first != last or low != high")
     repeated = repeated.select("symbol", "first", (F.col("low") != F.col("high")).alias("varied"))
-    hits = saved.table(rows.withColumn("symbol", symbol).join(repeated, "symbol").select("key", "stretch", "first", "varied"), "hits")
+    hits = saved.table(rows.join(repeated, "symbol").select("key", "symbol", "name", "first", "varied"), "hits")
     saved.drop("stretches")
 
-    varied = hits.where("varied").select("key", "stretch")
-    firsts = varied.groupBy("stretch").agg(F.min("key").alias("first"))
-    varied = varied.join(firsts, "stretch").select("key", "stretch", (F.col("key") == F.col("first")).alias("open"))
-    plain = hits.where("not varied and key != first").select("key", "stretch", F.lit(False).alias("open"))
+    varied = hits.where("varied").select("key", "symbol", "name")
+    firsts = varied.groupBy("symbol", "name").agg(F.min("key").alias("first"))
+    varied = varied.join(firsts, ["symbol", "name"]).select("key", "name", (F.col("key") == F.col("first")).alias("open"))
+    plain = hits.where("not varied and key != first").select("key", "name", F.lit(False).alias("open"))
     marked = varied.unionAll(plain).groupBy("key").agg(
-        F.collect_list(F.when(~F.col("open"), F.col("stretch"))).alias("stretches"), F.collect_list(F.when(F.col("open"), F.col("stretch"))).alias("open")
+        F.collect_list(F.when(~F.col("open"), F.col("name"))).alias("stretches"), F.collect_list(F.when(F.col("open"), F.col("name"))).alias("open")
     )
     marked = saved.table(marked, "marked")
     saved.drop("hits")
@@ -237,7 +235,7 @@ def _cut(batch: pa.RecordBatch, window: int) -> tuple[pa.Array, np.ndarray, np.n
     words = split_words(field(batch, "row.text_"))
     names = words.names()
     found = stretches(names, words.first, window)
-    known = _listed(batch, "stretches", found.text, stretch_keys(found))
+    known = _listed(batch, "stretches", found.text, found.name)
     repeated = np.zeros(len(names) + window, bool)
     repeated[ragged(found.start[known], found.count[known])] = True
     start, text = ragged(found.start, found.count), np.repeat(found.text, found.count)

@@ -87,6 +87,13 @@ def test_repeated_windows_are_cut_as_by_a_full_search(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_own_words_around_a_frequent_phrase_stay(spark):
+    # of 600,000 such texts, these two have stretches whose hashes agree in their upper halves
+    phrase = "all rights reserved by the owner of this page and its text and pictures"
+    texts = [" ".join([*(f"{i}a{k}" for k in range(4)), phrase, *(f"{i}b{k}" for k in range(4))]) for i in (12302, 347383)]
+    assert [(r.row.text, r.n_removed) for r in repeats.remove_repeats(documents(spark, texts)).sort("row.doc_id").collect()] == [(t, 0) for t in texts]
+
+
 def test_text_statistics_equal_a_plain_count(texts):
     lines = ["same line here\nsame line here\n \n \nother", " ".join("abcdefghij" * 3), *texts]
     found = np.stack(quality.statistics_of(pa.array(lines)), axis=1).tolist()
