@@ -25,6 +25,9 @@ from stageline.llm.words import Words, hash_spans, mix, ragged, slices, split_wo
 #: Bits of a hashed feature that choose its weights.
 BUCKET_BITS = 17
 
+#: Matches texts with a word: a character that is neither white space nor made so by :data:`FOLD`.
+WORD = r"[^\x09-\x0D\x20-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]"
+
 #: Most texts of one language that a model is fitted on.
 LANGUAGE_SAMPLE = 500
 
@@ -113,16 +116,17 @@ def fit(texts: list[str], languages: list[str]) -> Model:
     """Learn weights and transitions from texts of known languages.
 
     Training sequences are spans of different texts put side by side, so that
-    changes of language occur in them.
+    changes of language occur in them.  Languages without a word are left out.
     """
-    names = sorted(set(languages))
+    words = split_words(pa.array(texts, pa.string()), FOLD)
+    names = sorted({x for x, count in zip(languages, words.counts, strict=True) if count})
     n, random = len(names), np.random.default_rng(0)
     model = Model(names, np.zeros((1 << BUCKET_BITS, n)), np.zeros((n, n)))
-    words = split_words(pa.array(texts, pa.string()), FOLD)
-    truth = np.array([names.index(x) for x in languages], np.int64)[words.document()]
-    by_language = [np.flatnonzero(truth == k) for k in range(n)]
-    if n < 2 or min(map(len, by_language)) == 0:
+    if n < 2:
         return model
+    place = {name: k for k, name in enumerate(names)}
+    truth = np.array([place.get(x, -1) for x in languages], np.int64)[words.document()]
+    by_language = [np.flatnonzero(truth == k) for k in range(n)]
     _, sample, inverse = np.unique(words.names(), return_index=True, return_inverse=True)
     features, begin = word_features(words.data, words.start[sample], words.end[sample])
     count = np.diff(np.append(begin, len(features)))
@@ -167,9 +171,9 @@ def fit(texts: list[str], languages: list[str]) -> Model:
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
     """Fit a model on at most :data:`LANGUAGE_SAMPLE` texts of each language, chosen by a hash of their keys.
 
-    Rows with a null text or language are left out.
+    Rows without a word or with a null language are left out.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("text").rlike(WORD) & F.col("lang").isNotNull())
     names = [row[0] for row in docs.select("lang").distinct().collect()]
     chosen = [docs.where(F.col("lang") == name).select("key", "lang").orderBy(F.xxhash64("key"), "key").limit(LANGUAGE_SAMPLE) for name in names]
     if not chosen:

@@ -211,6 +211,22 @@ def test_language_of_texts_and_of_each_word_in_mixed_text(spark):
     assert np.mean(likely.argmax(axis=1) == np.repeat([0, 1], [15, 20])) > 0.9
 
 
+def test_a_language_without_a_word_does_not_stop_the_others(spark):
+    pick = random.Random(9)
+    texts = [" ".join("".join(pick.choices("abcd" if k % 2 else "wxyz", k=4)) for _ in range(30)) for k in range(60)]
+    names = ["xx" if k % 2 else "yy" for k in range(60)]
+    assert language.fit([*texts, "", "?!"], [*names, "aa", "aa"]).languages == ["xx", "yy"]
+    rows = [*zip(range(60), texts, names, strict=True), (60, "", "aa"), (61, " ... ?!\n", "aa")]
+    # more texts without a word than are sampled, and one with words
+    rows += [(k, "--", "zz") for k in range(100, 1600)] + [(1600, "klmn mnkl lmkn " * 10, "zz")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.train(docs)
+    assert model.languages == ["xx", "yy", "zz"]
+    found = {r.doc_id: r.lang_pred for r in language.predict(docs, model).collect()}
+    assert [found[k] for k in range(60)] == names
+    assert (found[60], found[61], found[1600]) == ("und", "und", "zz")
+
+
 def test_forward_backward_equals_the_sum_over_all_labellings():
     random_state = np.random.default_rng(1)
     scores, change = random_state.normal(size=(5, 2)), random_state.normal(size=(2, 2))
