@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageline.llm import bpe, decontaminate, language, near_duplicates, quality, repeats, token_files, toxicity, warc
+from stageline.llm import bpe, decontaminate, language, main_text, near_duplicates, quality, repeats, token_files, toxicity, warc
 from stageline.plans.materialize import new_run_folder
 
 
@@ -57,6 +57,12 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.classes(table(spark, folder, "documents"))
 
 
+def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: the text of its article, and how long that is."""
+    found = main_text.extract(table(spark, folder, "pages"))
+    return found.select("row.page_id", "row.url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
 def write_and_read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, read back from the web archive: payload size and digest, and what a revisit refers to."""
     path = f"{new_run_folder(spark)}/archive"
