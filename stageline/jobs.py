@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from stageline.functions.names import transliterate
 from stageline.operators import batches as B
 from stageline.operators import reports as R
+from stageline.operators.profile import profile_table
 from stageline.operators.deliveries import missed_late_deliveries as _missed
 from stageline.plans import staging as S
 from stageline.plans.materialize import checkpoint_root
 from stageline.plans.parse import ParsedExports
 from stageline.sinks import catalog
+from stageline.sinks.jdbc import JdbcSink
 from stageline.sources.landing import current_deliveries, read_landing
 from stageline.sources.landing import resolve_landing_files as _resolve
 from stageline.sources.lines import decode_lines, detect_delimiters as _detect
@@ -200,8 +202,9 @@ def stage_latest_request(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_daily_tables(spark, base_dir, request_id)
 
 
-# An embedded, in-memory Derby database: private to this JVM, no server.
-EMBEDDED_DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+def embedded_database() -> tuple[str, dict]:
+    """URL and properties of a new in-memory Derby database: private to this JVM, no server."""
+    return f"jdbc:derby:memory:stageline_{uuid.uuid4().hex[:12]};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
 def stage_deal_info_jdbc(spark: SparkSession, base_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
@@ -211,11 +214,8 @@ def stage_deal_info_jdbc(spark: SparkSession, base_dir: str, url: str | None = N
     ``jdbc:postgresql://...`` URL and user/password).  Without them an
     embedded in-memory Derby database is used.  Returns the table read back.
     """
-    from stageline.sinks.jdbc import JdbcSink
-
     if url is None:
-        url = f"jdbc:derby:memory:stageline_{uuid.uuid4().hex[:12]};create=true"
-        properties = dict(EMBEDDED_DERBY)
+        url, properties = embedded_database()
     sink = JdbcSink(url, properties)
     staged = S.stage_batch(spark, read_landing(spark, base_dir), "deal_info", sink=sink)
     return ascii_columns(sink.read(spark, staged.namespace, staged.name))
@@ -241,8 +241,6 @@ def replace_table_atomically(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_staged_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage the newest deal_info and product_info days and profile every column."""
-    from stageline.operators.profile import profile_table
-
     landing = read_landing(spark, base_dir)
     out = None
     for name in ("deal_info", "product_info"):

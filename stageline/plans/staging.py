@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ from stageline.operators.batches import batch_status, batch_types
 from stageline.operators.deliveries import request_names
 from stageline.plans.parse import ParsedExports
 from stageline.sinks import catalog
-from stageline.sources.landing import Landing, current_deliveries
+from stageline.sources.landing import Landing, current_deliveries, exists
 
 DEFAULT_NAMESPACE = "stage"
 
@@ -73,26 +73,27 @@ class StagedTable:
 class CatalogSink:
     """Writes batches as external Parquet tables in the Spark catalog."""
 
+    #: What was written once can be published again.
+    keeps_snapshots = True
+
     def prepare(self, spark: SparkSession, namespace: str) -> None:
         catalog.ensure_namespace(spark, namespace)
 
-    def snapshot_root(self, spark: SparkSession, namespace: str, name: str) -> str:
-        root = catalog.namespace_location(spark, namespace).rstrip("/")
-        return f"{root}/{name}__snapshots/{uuid.uuid4().hex[:16]}"
+    def write_group(self, spark: SparkSession, namespace: str, name: str, data: DataFrame, helper: str, numbered: dict) -> dict:
+        """Write batches of one schema, told apart by column ``helper``; returns key -> snapshot folder."""
+        space = catalog.namespace_location(spark, namespace).rstrip("/")
+        root = f"{space}/{name}__snapshots/{uuid.uuid4().hex[:16]}"
+        data.write.partitionBy(helper).parquet(root)
+        paths = {key: f"{root}/{helper}={number}" for key, number in numbered.items()}
+        for path in paths.values():
+            if not exists(spark, path):  # no row, no file: leave one that holds the schema
+                spark.createDataFrame([], data.drop(helper).schema).write.parquet(path)
+        return paths
 
     def publish(self, spark: SparkSession, namespace: str, name: str, path: str, schema: StructType) -> None:
-        _ensure_dir(spark, path)
         catalog.point_table(spark, namespace, name, path, schema)
 
 
-def _ensure_dir(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        fs.mkdirs(p)
-
-
 def table_columns(columns: list) -> list:
     """Names as written: collisions that differ only in case get a suffix."""
     names = dedupe_case_insensitive([n for n, _ in columns])
@@ -128,16 +129,23 @@ def evaluate_batches(parsed: ParsedExports, membership: DataFrame, keys: tuple)
     return batches
 
 
-def explain_failure(parsed: ParsedExports, membership: DataFrame, keys: tuple, key: tuple, limit: int = 10) -> str:
-    cond = None
-    for k, v in zip(keys, key):
-        c = F.col(k) == F.lit(v)
-        cond = c if cond is None else cond & c
-    files = membership.where(cond).select("file_id")
-    bad = parsed.status.join(files, "file_id", "left_semi").where("not valid").select("path", "error")
-    named = "; ".join(f"{r.path}: {r.error}" for r in bad.limit(limit).collect())
-    more = bad.count() - limit
-    return f"{named}; and {more} more, listed by validate_export_files" if more > 0 else named
+#: So many refused files are named in an error; ``validate_export_files`` lists all.
+NAMED_FILES = 10
+
+
+def explain_failures(parsed: ParsedExports, membership: DataFrame, keys: tuple, failed: dict) -> dict:
+    """Per failed batch: its refused files and their faults, read in one job."""
+    if not failed:
+        return {}
+    bad = membership.join(parsed.status.where("not valid").select("file_id", "path", "error"), "file_id")
+    order = Window.partitionBy(*keys).orderBy("path", "file_id")
+    listed = bad.select(*keys, "path", "error", F.row_number().over(order).alias("no"), F.count("*").over(Window.partitionBy(*keys)).alias("n"))
+    texts: dict = {}
+    for r in listed.where(F.col("no") <= NAMED_FILES).orderBy("no").collect():
+        key = tuple(r[k] for k in keys)
+        more = f"; and {r.n - r.no} more, listed by validate_export_files" if r.no == NAMED_FILES < r.n else ""
+        texts[key] = texts.get(key, "") + ("; " if key in texts else "") + f"{r.path}: {r.error}{more}"
+    return {key: text for key, text in texts.items() if key in failed}
 
 
 def write_batches(
@@ -149,44 +157,42 @@ def write_batches(
     namespace_of,
     name_of,
     sink=None,
-) -> dict:
-    """Write loadable batches: one job per (table, schema); returns key -> snapshot path.
+) -> tuple[dict, dict]:
+    """Write loadable batches: one job per (table, schema).
 
-    Batches sharing a schema are written together, partitioned by a batch
-    number, so replaying many days costs a handful of jobs.
+    Returns key -> where the rows lie, and key -> reason for those that could
+    not be written.  Batches sharing a schema are written together, partitioned
+    by a batch number, so replaying many days costs a handful of jobs.
     """
     sink = sink or CatalogSink()
     paths: dict = {}
+    failed: dict = {}
     groups: dict = {}
     for b in batches:
         groups.setdefault((namespace_of(b), name_of(b), b.signature), []).append(b)
     for (namespace, name, signature), group in groups.items():
-        sink.prepare(spark, namespace)
-        root = sink.snapshot_root(spark, namespace, name)
         numbered = {b.key: i for i, b in enumerate(group)}
-        rows = spark.createDataFrame(
-            [(*k, i) for k, i in numbered.items()], [*keys, "_batch"]
-        ) if keys else None
-        ids = membership.join(F.broadcast(rows), list(keys)).select("file_id", "_batch")
-        data = parsed.join_files(parsed.data_records, ids)
-        cols = [
-            cast_value(nullify_markers(F.get("cells", i)), t).alias(n)
-            for i, (n, t) in enumerate(table_columns(list(signature)))
-        ]
-        if hasattr(sink, "write_group"):
-            paths.update(sink.write_group(spark, namespace, name, data.select(*cols, "_batch"), numbered))
-            continue
-        # a helper name that no column of the files has
-        taken = {n.lower() for n, _ in table_columns(list(signature))}
-        helper = next(h for h in ("_batch" + "_" * k for k in range(len(taken) + 1)) if h not in taken)
-        numbers = ids.select("file_id", F.col("_batch").alias("batch_number"))
+        rows = spark.createDataFrame([(*k, i) for k, i in numbered.items()], [*keys, "batch_number"])
+        numbers = membership.join(F.broadcast(rows), list(keys)).select("file_id", "batch_number")
         data = parsed.join_files(parsed.data_records, numbers)
-        data.select(*cols, F.col("batch_number").alias(helper)).write.partitionBy(helper).parquet(root)
-        for b in group:
-            paths[b.key] = f"{root}/{helper}={numbered[b.key]}"
-            if not b.data_rows:  # no row, no file: leave one that holds the schema
-                spark.createDataFrame([], _schema(table_columns(list(signature)))).write.parquet(paths[b.key])
-    return paths
+        columns = table_columns(list(signature))
+        # a helper name that no column of the files has
+        taken = {n.lower() for n, _ in columns}
+        helper = next(h for h in ("batch" + "_" * k for k in range(len(taken) + 1)) if h not in taken)
+        cells = [cast_value(nullify_markers(F.get("cells", F.lit(i))), t).alias(n) for i, (n, t) in enumerate(columns)]
+        try:
+            sink.prepare(spark, namespace)
+            paths.update(
+                sink.write_group(spark, namespace, name, data.select(*cells, F.col("batch_number").alias(helper)), helper, numbered)
+            )
+        except Exception as e:  # another table's batches are still written
+            failed.update((b.key, reason_of(e)) for b in group)
+    return paths, failed
+
+
+def reason_of(error: Exception) -> str:
+    """The first line of what went wrong."""
+    return f"{type(error).__name__}: {str(error).strip().splitlines()[0] if str(error).strip() else ''}"
 
 
 def stage_batches(
@@ -202,25 +208,34 @@ def stage_batches(
     """Validate, type and publish every batch of ``membership``.
 
     Returns ``(staged, failed)``: key -> :class:`StagedTable` and
-    key -> reason.  Each loadable batch replaces its table independently.
+    key -> reason.  Each loadable batch replaces its table independently: one
+    that can't be written or published keeps its old table, and the others are
+    still replaced.
     """
     sink = sink or CatalogSink()
     files = membership.select("file_id").distinct()
     parsed = ParsedExports(landing.lines, _with_meta(landing, files), **(parse_options or {}))
-    batches = evaluate_batches(parsed, membership, keys)
-    failed = {k: b.reason or "not loadable" for k, b in batches.items() if not b.loadable}
-    for k in failed:
-        detail = explain_failure(parsed, membership, keys, k)
-        if detail:
+    try:
+        batches = evaluate_batches(parsed, membership, keys)
+        failed = {k: b.reason or "not loadable" for k, b in batches.items() if not b.loadable}
+        for k, detail in explain_failures(parsed, membership, keys, failed).items():
             failed[k] = f"{failed[k]}: {detail}"
-    loadable = [b for b in batches.values() if b.loadable]
-    paths = write_batches(spark, parsed, membership, keys, loadable, namespace_of, name_of, sink)
+        loadable = [b for b in batches.values() if b.loadable]
+        paths, unwritten = write_batches(spark, parsed, membership, keys, loadable, namespace_of, name_of, sink)
+    finally:
+        parsed.release()
+    failed.update(unwritten)
     staged = {}
     for b in loadable:
+        if b.key in unwritten:
+            continue
         schema = _schema(table_columns(b.columns))
-        sink.publish(spark, namespace_of(b), name_of(b), paths[b.key], schema)
+        try:
+            sink.publish(spark, namespace_of(b), name_of(b), paths[b.key], schema)
+        except Exception as e:
+            failed[b.key] = reason_of(e)
+            continue
         staged[b.key] = StagedTable(namespace_of(b), name_of(b), paths[b.key], schema, b.data_rows)
-    parsed.release()
     return staged, failed
 
 
@@ -385,17 +400,18 @@ def replay_requests(
     names = request_names(requests)
     keys = ("request_id", "table_name")
     membership = request_membership(landing, requests)
-    files = membership.select("file_id").distinct()
-    parsed = ParsedExports(landing.lines, _with_meta(landing, files), **(parse_options or {}))
-    batches = evaluate_batches(parsed, membership, keys)
-
     order = names.select("request_id", "requested_at", "namespace", "table_name").collect()
     plan: dict = {}
     for r in order:
         plan.setdefault((r.requested_at, r.request_id), (r.namespace, []))[1].append(r.table_name)
-    pending = [k for k in sorted(plan) if k[1] not in done]
-    if stop_after is not None:
-        pending = pending[:stop_after]
+    pending = [k for k in sorted(plan) if k[1] not in done][:stop_after]
+    if not pending:
+        return spark.read.schema(OUTCOME_SCHEMA).json(log_path)
+    # only files that a pending request sees are parsed
+    membership = membership.where(F.col("request_id").isin([rid for _, rid in pending]))
+    files = membership.select("file_id").distinct()
+    parsed = ParsedExports(landing.lines, _with_meta(landing, files), **(parse_options or {}))
+    batches = evaluate_batches(parsed, membership, keys)
     todo = [
         batches[(rid, n)]
         for _, rid in pending
@@ -405,29 +421,29 @@ def replay_requests(
     # Requests that saw the same files stage the same rows: write each
     # distinct file set once.
     ns_of = {rid: plan[(ts, rid)][0] for ts, rid in plan}
-    paths = write_batches(
-        spark, parsed, membership, keys, _distinct_batches(todo, membership, keys),
+    same = _batch_aliases(todo, membership, keys) if sink.keeps_snapshots else {b.key: b.key for b in todo}
+    paths, unwritten = write_batches(
+        spark, parsed, membership, keys, [b for b in todo if same[b.key] == b.key],
         lambda b: ns_of[b.key[0]], lambda b: b.key[1], sink,
     )
-    same = _batch_aliases(todo, membership, keys)
+    parsed.release()
     for ts, rid in pending:
         namespace, tables = plan[(ts, rid)]
         sink.prepare(spark, namespace)
         rows = []
         for name in dict.fromkeys(tables):
             b = batches.get((rid, name))
-            if b is not None and b.loadable:
-                path = paths[same[b.key]]
-                # A retry that saw the same files re-publishes the same
-                # snapshot; the table already shows it.
-                if pointed.get((namespace, name)) != path:
-                    sink.publish(spark, namespace, name, path, _schema(table_columns(b.columns)))
-                    pointed[(namespace, name)] = path
-                rows.append((rid, name, "loaded", b.data_rows))
-            else:
-                rows.append((rid, name, "failed", None))
+            loaded = b is not None and b.loadable and same[b.key] not in unwritten
+            # A retry that saw the same files re-publishes the same
+            # snapshot; the table already shows it.
+            if loaded and pointed.get((namespace, name)) != paths[same[b.key]]:
+                try:
+                    sink.publish(spark, namespace, name, paths[same[b.key]], _schema(table_columns(b.columns)))
+                    pointed[(namespace, name)] = paths[same[b.key]]
+                except Exception:  # the next table is still replaced
+                    loaded = False
+            rows.append((rid, name, "loaded", b.data_rows) if loaded else (rid, name, "failed", None))
         _record_outcomes(spark, log_path, rid, rows)
-    parsed.release()
     return spark.read.schema(OUTCOME_SCHEMA).json(log_path)
 
 
@@ -495,8 +511,3 @@ def _batch_aliases(batches: list, membership: DataFrame, keys: tuple) -> dict:
         sig = (b.key[1], sets.get(b.key), b.signature)
         alias[b.key] = first.setdefault(sig, b.key)
     return alias
-
-
-def _distinct_batches(batches: list, membership: DataFrame, keys: tuple) -> list:
-    alias = _batch_aliases(batches, membership, keys)
-    return [b for b in batches if alias[b.key] == b.key]

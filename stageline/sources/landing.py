@@ -40,11 +40,12 @@ def read_landing(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> La
         return spark.read.format(fmt).load(os.path.join(base_dir, f"{name}.{fmt}"))
 
     requests_path = os.path.join(base_dir, f"load_requests.{fmt}")
-    requests = table("load_requests") if _exists(spark, requests_path) else None
+    requests = table("load_requests") if exists(spark, requests_path) else None
     return Landing(table("export_files"), table("export_lines"), requests)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when Spark's file system has a file or folder at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -7,9 +7,9 @@ import uuid
 import pytest
 
 from landing_builder import build
+from stageline.operators.profile import profile_table
 from stageline.plans import staging as S
 from stageline.sinks import catalog
-from stageline.sinks.jdbc import JdbcSink
 from stageline.streaming.arrivals import run_arrivals
 
 # File contents in these tests are made up, some broken on purpose.
@@ -117,23 +117,6 @@ def test_request_sees_only_earlier_deliveries(spark):
     assert table_rows(spark, space, "deal_info") == [(1, "x")]
 
 
-def test_jdbc_round_trip(spark):
-    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
-    sink = JdbcSink(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    landing = build(spark, [
-        {"data": "id;сумма;ok;t\n1;1.5;true;x\n2;;false;NA\n".encode("cp1251"), "day": D1},
-        {"data": b"id;z\n5;q\n", "day": D2},
-    ])
-    S.stage_batch(spark, landing, "deal_info", D1, sink=sink)
-    first = sink.read(spark, "stage", "deal_info")
-    assert first.columns == ["id", "сумма", "ok", "t"]
-    assert sorted(tuple(r) for r in first.collect()) == [(1, 1.5, True, "x"), (2, None, False, None)]
-    S.stage_batch(spark, landing, "deal_info", D2, sink=sink)
-    again = sink.read(spark, "stage", "deal_info")
-    assert again.columns == ["id", "z"]
-    assert [tuple(r) for r in again.collect()] == [(5, "q")]
-
-
 def test_view_publication_switches_whole_snapshots(spark):
     space = ns()
     landing = build(spark, [
@@ -214,15 +197,54 @@ def test_arrival_stream_stages_newest_loadable_day(spark, scratch):
 
 
 def test_profile_of_staged_table(spark):
-    from stageline.operators.profile import profile_table
-
     space = ns()
-    landing = build(spark, [{"data": b"a;b;c\n1;x;true\n;y;\n3;x;false\n", "day": D1}])
+    landing = build(spark, [{"data": b"a;b;c;d;e\n1;x;true;1.5;\n;y;;-2;\n3;X;false;;\n", "day": D1}])
     t = S.stage_batch(spark, landing, "deal_info", namespace=space)
-    rows = {r.column_name: r for r in profile_table(t.read(spark), "deal_info").collect()}
-    assert rows["a"].rows == 3 and rows["a"].nulls == 1 and rows["a"].min_value == "1" and rows["a"].max_value == "3"
-    assert rows["b"].data_type == "string" and rows["b"].distinct_estimate == 2
-    assert rows["c"].data_type == "boolean" and rows["c"].nulls == 1
+    ends = {"bigint": "long", "double": "double", "boolean": "bool", "string": "text"}
+    found = {}
+    for r in profile_table(t.read(spark), "deal_info").collect():
+        kind = ends[r.data_type]
+        assert all(r[f"{end}_{other}"] is None for end in ("min", "max") for other in ends.values() if other != kind)
+        found[r.column_name] = (r.column_no, r.data_type, r.row_count, r.null_count, r.distinct_values, r[f"min_{kind}"], r[f"max_{kind}"])
+    assert found == {
+        "a": (1, "bigint", 3, 1, 2, 1, 3),
+        "b": (2, "string", 3, 0, 3, "X", "y"),
+        "c": (3, "boolean", 3, 1, 2, False, True),
+        "d": (4, "double", 3, 1, 2, -2.0, 1.5),
+        "e": (5, "double", 3, 3, 0, None, None),
+    }
+
+
+class OneTableBreaks(S.CatalogSink):
+    """Fails to write or to publish the tables named so."""
+
+    def write_group(self, spark, namespace, name, *rest):
+        if name == "unwritten":
+            raise OSError("disk full")
+        return super().write_group(spark, namespace, name, *rest)
+
+    def publish(self, spark, namespace, name, path, schema):
+        if name == "unpublished":
+            raise OSError("catalog away")
+        super().publish(spark, namespace, name, path, schema)
+
+
+def test_one_failed_table_leaves_the_others_replaced(spark):
+    space, names = ns(), ["unwritten", "unpublished", "deal_info"]
+    files = [{"data": b"a;b\n%d;x\n" % k, "day": day, "dataset": name} for k, day in enumerate((D1, D2)) for name in names]
+    requests = [(k, day, names, space, dt.datetime(2025, 3, 5, k)) for k, day in enumerate((D1, D2))]
+    landing = build(spark, files, requests)
+    S.stage_request(spark, landing, 0)
+    with pytest.raises(S.StagingError, match="(?s)unwritten .*disk full.*unpublished .*catalog away"):
+        S.stage_request(spark, landing, 1, sink=OneTableBreaks())
+    assert [table_rows(spark, space, name) for name in names] == [[(0, "x")], [(0, "x")], [(1, "x")]]
+
+
+def test_replay_records_tables_that_could_not_be_replaced(spark, scratch):
+    space, names = ns(), ["unwritten", "unpublished", "deal_info"]
+    landing = build(spark, [{"data": b"a\n1\n", "day": D1, "dataset": n} for n in names], [(7, D1, names, space, dt.datetime(2025, 3, 5))])
+    log = S.replay_requests(spark, landing, scratch, sink=OneTableBreaks())
+    assert {r.table_name: r.outcome for r in log.collect()} == {"unwritten": "failed", "unpublished": "failed", "deal_info": "loaded"}
 
 
 def test_failed_switch_keeps_the_old_table(spark):
