@@ -54,6 +54,28 @@ def undefined_in(latin1_text: Column, encoding: str) -> Column:
     return has_undefined_byte(latin1_text) if encoding == "cp1251" else _utf8(latin1_text).isNull()
 
 
+#: Well-formed UTF-8 sequences of two to four bytes, one code point per byte: no
+#: overlong forms, surrogates or values above U+10FFFF.
+UTF8_SEQUENCE = (
+    r"[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+
+
+def _matched(column: str, pattern: str) -> Column:
+    return F.length(column) - F.length(F.regexp_replace(column, pattern, ""))
+
+
+def high_bytes(latin1_column: str) -> Column:
+    """Bytes above 0x7F of ISO-8859-1 decoded text."""
+    return _matched(latin1_column, r"[\x80-\xFF]+")
+
+
+def utf8_bytes(latin1_column: str) -> Column:
+    """Those bytes that belong to a well-formed UTF-8 sequence."""
+    return _matched(latin1_column, f"(?:{UTF8_SEQUENCE})+")
+
+
 def decode_cp1251(raw: Column) -> Column:
     """Decode Windows-1251 bytes; null when the undefined byte occurs."""
     lat = latin1(raw)

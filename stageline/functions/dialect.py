@@ -70,6 +70,9 @@ class Dialect:
         # One cell, raw (quotes kept), followed by its delimiter; the record
         # text gets a delimiter appended so that every cell is followed by one.
         self.cell = rf"\G({_QUOTED}|(?:{unquoted})?){d}"
+        # One cell as it counts in a file with faults: text after a closing
+        # quote belongs to it, and an open span has no end.
+        self.any_cell = rf"\G(?:{_QUOTED}{nd}*+|{unquoted})?{d}"
         # Pattern for ``split`` on records without quotes.
         self.split = None if delimiter is None else ("\\" + delimiter if delimiter == "|" else delimiter)
 
@@ -91,9 +94,30 @@ def pattern_for(delimiter: Column, attr: str) -> Column:
     for part in parts[1:]:
         pieces += [delimiter, F.lit(part)]
     return F.when(delimiter.isNull(), F.lit(getattr(DIALECTS[None], attr))).otherwise(F.concat(*pieces))
+
+#: A single-field record made of blank characters only.
 BLANK_CELL = rf"\A[{_char_class(BLANK_CHARS)}]*\z"
 
 
+#: One line of a blank record, which may be quoted and span lines.
+BLANK_LINE_PART = rf'\A[{_char_class(BLANK_CHARS)}]*"?[{_char_class(BLANK_CHARS)}]*(?:"[\r\n]*)?\z'
+
+
+def count_delimiters(line: Column, delimiter: Column, in_quote: Column) -> Column:
+    """How many delimiters of a line are outside of quotes; ``in_quote``: the line starts inside a quoted span."""
+    # the rest of an open span is text of its cell; without a closing quote it takes up the whole line
+    closed = F.regexp_replace(line, rf"\A{_SPAN_REST}", "x")
+    text = F.when(~in_quote, line).when(closed != line, closed).otherwise("")
+    plain = F.length(text) - F.length(F.replace(text, delimiter, F.lit("")))
+    counted = F.when(F.instr(text, '"') > 0, F.regexp_count(text, pattern_for(delimiter, "any_cell"))).otherwise(plain)
+    return F.when(delimiter.isNull(), F.lit(0)).otherwise(counted)
+
+
+def reopens(line: Column) -> Column:
+    """True when a line that starts inside a quoted span closes it; if it also ends in one, that is another."""
+    return F.regexp_like(line, F.lit(rf"\A{_SPAN_REST}"))
+
+
 def strip_line_end(text: Column) -> Column:
     """Remove one trailing LF or CRLF (plain byte comparisons, no regex)."""
     n = F.length(text)

@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 from stageline.functions.names import transliterate
 from stageline.operators import batches as B
 from stageline.operators import reports as R
+from stageline.operators.faults import locate_export_faults as _locate
 from stageline.operators.profile import profile_table
 from stageline.operators.deliveries import missed_late_deliveries as _missed
 from stageline.plans import staging as S
+from stageline.plans.history import History, update_history
 from stageline.plans.materialize import checkpoint_root
 from stageline.plans.parse import ParsedExports
+from stageline.plans.records import DEAL_COLUMNS, PRODUCT_COLUMNS, latest_records, versions
 from stageline.sinks import catalog
 from stageline.sinks.jdbc import JdbcSink
 from stageline.sources.landing import current_deliveries, read_landing
 from stageline.sources.landing import resolve_landing_files as _resolve
-from stageline.sources.lines import decode_lines, detect_delimiters as _detect
+from stageline.sources.lines import decode_lines
+from stageline.sources.lines import detect_delimiters as _detect
+from stageline.sources.lines import detect_encodings as _encodings
 
 
 def _parsed(spark: SparkSession, base_dir: str) -> ParsedExports:
@@ -54,6 +59,11 @@ def detect_delimiters(spark: SparkSession, base_dir: str) -> DataFrame:
     return _detect(read_landing(spark, base_dir).lines)
 
 
+def detect_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
+    landing = read_landing(spark, base_dir)
+    return _encodings(landing.files, landing.lines)
+
+
 def decode_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_lines(read_landing(spark, base_dir).lines)
 
@@ -66,6 +76,10 @@ def validate_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.validate_export_files(_parsed(spark, base_dir))
 
 
+def locate_export_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _locate(_parsed(spark, base_dir))
+
+
 def scan_delimited_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.scan_delimited_files(_parsed(spark, base_dir))
 
@@ -114,6 +128,46 @@ def missed_late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return _missed(landing.files, landing.requests)
 
 
+# -- histories --------------------------------------------------------------
+
+
+def _state_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's state under the session's checkpoint folder."""
+    root = checkpoint_root(spark)
+    if not root:
+        raise ValueError(f"{name} needs a folder for its state or spark.checkpoint.dir")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _deal_history(spark: SparkSession, base_dir: str, state_dir: str) -> History:
+    return update_history(spark, read_landing(spark, base_dir), "deal_info", DEAL_COLUMNS, f"{state_dir}/deal_history")
+
+
+def stage_deal_history(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep the records of every readable deal_info file of all days in view stage.deal_history.
+
+    The history lies under ``state_dir`` and a later run adds to it.  Files that
+    were refused are listed with a reason in view stage.deal_history_refused.
+    """
+    history = _deal_history(spark, base_dir, state_dir or _state_folder(spark, "histories"))
+    history.publish(S.DEFAULT_NAMESPACE, "deal_history")
+    return ascii_columns(history.records)
+
+
+def latest_deals(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The current state of all deals: each one's newest record, with typed values."""
+    state_dir = state_dir or _state_folder(spark, "histories")
+    latest = latest_records(spark, _deal_history(spark, base_dir, state_dir), "deal_id", f"{state_dir}/latest_deals")
+    return ascii_columns(latest.select(*DEAL_COLUMNS, "batch_date"))
+
+
+def product_versions(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every version of each product's data, with the days on which it held."""
+    folder = f"{state_dir or _state_folder(spark, 'histories')}/product_history"
+    history = update_history(spark, read_landing(spark, base_dir), "product_info", PRODUCT_COLUMNS, folder, all_columns=True)
+    return versions(history, "product_id")
+
+
 # -- loads ------------------------------------------------------------------
 
 
@@ -187,10 +241,7 @@ def run_load_requests(spark: SparkSession, base_dir: str, state_dir: str | None
     """Replay the whole trigger log; progress is kept under ``state_dir``
     (default: a new folder under the session's checkpoint folder)."""
     if state_dir is None:
-        root = checkpoint_root(spark)
-        if not root:
-            raise ValueError("run_load_requests needs state_dir or spark.checkpoint.dir")
-        state_dir = f"{root.rstrip('/')}/load-requests-{uuid.uuid4().hex}"
+        state_dir = _state_folder(spark, "load-requests")
     return S.replay_requests(spark, read_landing(spark, base_dir), state_dir)
 
 

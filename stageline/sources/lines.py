@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageline.functions.charset import has_undefined_byte, latin1, latin1_to_cp1251
+from stageline.functions.charset import has_undefined_byte, high_bytes, latin1, latin1_to_cp1251, utf8_bytes
 from stageline.functions.dialect import detect_delimiter
 
 
@@ -67,6 +67,20 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def detect_encodings(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per delivery: UTF-8 or Windows-1251, judged by all of its bytes above 0x7F.
+
+    A file is UTF-8 when more than half of these bytes belong to well-formed
+    UTF-8 sequences.  No sequence spans lines, so each line is counted alone and
+    the counts are summed; a file without such bytes is Windows-1251.
+    """
+    text = lines.select("file_id", latin1(F.col("raw")).alias("lat"))
+    counts = text.groupBy("file_id").agg(F.sum(high_bytes("lat")).alias("high_bytes"), F.sum(utf8_bytes("lat")).alias("utf8_bytes"))
+    found = files.select("file_id").join(counts, "file_id", "left").na.fill(0)
+    encoding = F.when(F.col("utf8_bytes") * 2 > F.col("high_bytes"), F.lit("UTF-8")).otherwise("windows-1251")
+    return found.select("file_id", encoding.alias("encoding"), "high_bytes", "utf8_bytes")
+
+
 # Delimiters in plain SQL (DuckDB): the first line's bytes are shown as text
 # with non-printable bytes, quotes and backslashes escaped as \xNN, so quoted
 # spans are removed as \x22 ... \x22 and a tab is looked for as \x09.
