@@ -25,6 +25,9 @@ from stageline.plans.history import History, update_history
 from stageline.plans.materialize import checkpoint_root
 from stageline.plans.parse import ParsedExports
 from stageline.plans.records import DEAL_COLUMNS, PRODUCT_COLUMNS, latest_records, versions
+from stageline.plans.statistics import DeliveryStatistics
+from stageline.plans.statistics import reload_differences as _differences
+from stageline.plans.statistics import types_of_past_loads as _past_types
 from stageline.sinks import catalog
 from stageline.sinks.jdbc import JdbcSink
 from stageline.sources.landing import current_deliveries, read_landing
@@ -168,6 +171,19 @@ def product_versions(spark: SparkSession, base_dir: str, state_dir: str | None =
     return versions(history, "product_id")
 
 
+def types_of_past_loads(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The column types that every past load request staged, from statistics kept under ``state_dir``."""
+    kept = DeliveryStatistics(spark, f"{state_dir or _state_folder(spark, 'statistics')}/deliveries")
+    return _past_types(read_landing(spark, base_dir), kept)
+
+
+def reload_differences(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Rows that loading a past day again would add or remove, as files came late or were replaced."""
+    kept = DeliveryStatistics(spark, f"{state_dir or _state_folder(spark, 'statistics')}/deliveries")
+    landing = read_landing(spark, base_dir)
+    return _differences(landing, current_deliveries(landing.files), kept)
+
+
 # -- loads ------------------------------------------------------------------
 
 

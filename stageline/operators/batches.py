@@ -40,8 +40,14 @@ def column_stats(parsed: ParsedExports) -> DataFrame:
     return cells.groupBy("file_id", "column_no").agg(*value_stats(value))
 
 
-def batch_types(parsed: ParsedExports, membership: DataFrame, keys=BATCH_KEYS, status: DataFrame | None = None) -> DataFrame:
-    """Per loadable batch and column: name, inferred type and non-null count."""
+def batch_types(
+    parsed, membership: DataFrame, keys=BATCH_KEYS, status: DataFrame | None = None, stats: DataFrame | None = None
+) -> DataFrame:
+    """Per loadable batch and column: name, inferred type and non-null count.
+
+    With ``stats``, the output of :func:`column_stats` kept from earlier,
+    ``parsed`` needs only a ``status``.
+    """
     status = status if status is not None else batch_status(parsed, membership, keys)
     loadable = status.where("loadable")
     columns = loadable.select(
@@ -49,7 +55,7 @@ def batch_types(parsed: ParsedExports, membership: DataFrame, keys=BATCH_KEYS, s
     ).select(*keys, "data_rows", (F.col("pos") + 1).cast("int").alias("column_no"), "column_name")
     stats = (
         membership.select(*keys, "file_id")
-        .join(column_stats(parsed), "file_id")
+        .join(column_stats(parsed) if stats is None else stats, "file_id")
         .groupBy(*keys, "column_no")
         .agg(*merge_stats())
     )
