@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def latest_records(spark: SparkSession, history: History, key: str, root: str) -
     states = [int(name) for name in subfolders(spark, root) if exists(spark, f"{root}/{name}/_SUCCESS")]
     last = max((n for n in states if n <= history.number), default=0)
     if last < history.number:
-        before = History(spark, history.root, history.columns, last)
+        before = replace(history, number=last)
         now, then = (h.deliveries.where("run is not null").select("file_id", "run") for h in (history, before))
         changed = now.exceptAll(then).unionByName(then.exceptAll(now))
         touched = typed(history.records_of(changed), history.columns, key).select(key).distinct()
