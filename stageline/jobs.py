@@ -211,9 +211,11 @@ def deal_totals_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loadable_days(spark: SparkSession, base_dir: str, dataset: str) -> list:
     """Days of ``dataset`` whose current batch passes validation, oldest first."""
-    p = _parsed(spark, base_dir)
-    s = B.batch_status(p, _day_membership(p).where(F.col("dataset") == dataset))
-    return sorted(r.batch_date for r in s.where("loadable").select("batch_date").collect())
+    landing = read_landing(spark, base_dir)
+    p = ParsedExports(landing.lines, current_deliveries(landing.files).where(F.col("dataset") == dataset))
+    days = sorted(r.batch_date for r in B.batch_status(p, _day_membership(p)).where("loadable").select("batch_date").collect())
+    p.release()
+    return days
 
 
 def replace_stage_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from stageline.plans.parse import ParsedExports
 
 def assemble_records(parsed: ParsedExports) -> DataFrame:
     """Line span of every record of every file, blank records included."""
-    return parsed.records.select("file_id", "record_no", "first_line_no", "last_line_no")
+    return parsed.record_lines
 
 
 def validate_export_files(parsed: ParsedExports) -> DataFrame:
@@ -53,7 +53,7 @@ def find_ragged_records(parsed: ParsedExports) -> DataFrame:
 
 def profile_export_files(parsed: ParsedExports, markers=MISSING_MARKERS) -> DataFrame:
     """Per valid, non-empty file: record, column, short-row, blank-line and null counts."""
-    data = parsed.data_records.join(parsed.status.where("valid").select("file_id"), "file_id", "left_semi")
+    data = parsed.join_files(parsed.data_records, parsed.status.where("valid").select("file_id"), "left_semi")
     padded = F.transform(F.sequence(F.lit(0), F.col("header_fields") - 1), lambda i: F.get("cells", i))
     nulls = F.size(F.filter(padded, lambda c: c.isNull() | c.isin(*markers)))
     per_file = data.groupBy("file_id").agg(

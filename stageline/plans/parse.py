@@ -28,7 +28,7 @@ from stageline.functions.dialect import BLANK_CELL, detect_delimiter, split_cell
 from stageline.functions.names import header_names
 from stageline.operators.quotes import DEFAULT_CHUNK_LINES, line_transitions, resolve_chunks, scan_chunks
 from stageline.plans.materialize import materialize, new_run_folder, remove_run_folder
-from stageline.sources.lines import first_lines, line_span, restrict_lines
+from stageline.sources.lines import first_lines, line_span
 
 # Blank records are numbered out of the data-record sequence with a per-file
 # prefix count over blocks of this many record numbers.
@@ -90,15 +90,11 @@ class ParsedExports:
 
     # -- line level -------------------------------------------------------
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        return restrict_lines(self._lines, self.deliveries)
-
     @cached_property
     def files(self) -> DataFrame:
         """Per file with lines: delimiter, first and last line number."""
-        span = line_span(self.lines).join(self.deliveries.select("file_id"), "file_id", "left_semi")
-        firsts = first_lines(self.lines, span)
+        span = line_span(self._lines).join(self.deliveries.select("file_id"), "file_id", "left_semi")
+        firsts = first_lines(self._lines, span)
         files = span.join(firsts, "file_id").select(
             "file_id",
             "first_line_no",
@@ -115,7 +111,7 @@ class ParsedExports:
             "delimiter",
             F.explode(F.sequence(F.expr(f"first_line_no div {c}"), F.expr(f"last_line_no div {c}"))).alias("chunk"),
         )
-        lines = self.lines.withColumn("chunk", F.expr(f"line_no div {c}")).join(chunks, ["file_id", "chunk"])
+        lines = self._lines.withColumn("chunk", F.expr(f"line_no div {c}")).join(chunks, ["file_id", "chunk"])
         lat = latin1(F.col("raw"))
         lines = lines.select("file_id", "chunk", "line_no", "delimiter", lat.alias("lat"))
         lines = lines.withColumn("bad", undefined_in(F.col("lat"), self.encoding))
@@ -130,6 +126,15 @@ class ParsedExports:
         """Per line: ``in_quote``, ``ends_open``, ``stray``, ``record_no``."""
         return self._scan[0]
 
+    @property
+    def record_lines(self) -> DataFrame:
+        """First and last line of every record, blank records included; no text is read."""
+        whole = ~F.col("in_quote") & ~F.col("ends_open")
+        line = F.col("line_no")
+        single = self.line_states.where(whole).select("file_id", "record_no", line.alias("first_line_no"), line.alias("last_line_no"))
+        parts = self.line_states.where(~whole).groupBy("file_id", "record_no")
+        return single.unionByName(parts.agg(F.min(line).alias("first_line_no"), F.max(line).alias("last_line_no")))
+
     # -- records ----------------------------------------------------------
 
     @cached_property
