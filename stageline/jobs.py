@@ -25,6 +25,7 @@ from stageline.plans.history import History, update_history
 from stageline.plans.materialize import checkpoint_root
 from stageline.plans.parse import ParsedExports
 from stageline.plans.records import DEAL_COLUMNS, PRODUCT_COLUMNS, latest_records, versions
+from stageline.plans.rescue import rescue_refused_files as _rescue
 from stageline.plans.statistics import DeliveryStatistics
 from stageline.plans.statistics import reload_differences as _differences
 from stageline.plans.statistics import types_of_past_loads as _past_types
@@ -171,6 +172,19 @@ def product_versions(spark: SparkSession, base_dir: str, state_dir: str | None =
     return versions(history, "product_id")
 
 
+def rescue_refused_files(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The sound records of files that are refused or garbled, with a fault for each of the others.
+
+    Faulty records are set aside with their original bytes in view
+    stage.faulty_records.  Both are written to ``folder``, a new one for each run.
+    """
+    folder = folder or _state_folder(spark, "rescued")
+    records, _ = _rescue(read_landing(spark, base_dir), folder)
+    catalog.ensure_namespace(spark, S.DEFAULT_NAMESPACE)
+    catalog.publish_view(spark, S.DEFAULT_NAMESPACE, "faulty_records", f"{folder}/set_aside")
+    return records
+
+
 def types_of_past_loads(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The column types that every past load request staged, from statistics kept under ``state_dir``."""
     kept = DeliveryStatistics(spark, f"{state_dir or _state_folder(spark, 'statistics')}/deliveries")

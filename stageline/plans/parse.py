@@ -109,18 +109,23 @@ class ParsedExports:
         chunks = self.files.select(
             "file_id",
             "delimiter",
+            "first_line_no",
             F.explode(F.sequence(F.expr(f"first_line_no div {c}"), F.expr(f"last_line_no div {c}"))).alias("chunk"),
         )
         lines = self._lines.withColumn("chunk", F.expr(f"line_no div {c}")).join(chunks, ["file_id", "chunk"])
         lat = latin1(F.col("raw"))
-        lines = lines.select("file_id", "chunk", "line_no", "delimiter", lat.alias("lat"))
+        lines = lines.select("file_id", "chunk", "line_no", "delimiter", lat.alias("lat"), (F.col("line_no") == F.col("first_line_no")).alias("leads"))
         lines = lines.withColumn("bad", undefined_in(F.col("lat"), self.encoding))
         # The within-chunk window pass is written once: the chunk summaries
         # read a few of its columns, and applying the chunk start states is
         # then a map-side join instead of a second window pass.
-        scanned = self._keep(scan_chunks(line_transitions(lines)), "line_scan")
+        scanned = self._keep(scan_chunks(self._transitions(lines)), "line_scan")
         return resolve_chunks(scanned, keep=lambda chunks: self._keep(chunks, "chunks"))
 
+    def _transitions(self, lines: DataFrame) -> DataFrame:
+        """How each line changes the quote state; ``leads`` marks a file's first line."""
+        return line_transitions(lines.drop("leads"))
+
     @property
     def line_states(self) -> DataFrame:
         """Per line: ``in_quote``, ``ends_open``, ``stray``, ``record_no``."""
@@ -146,7 +151,7 @@ class ParsedExports:
         bad_byte (holds 0x98), stray (text after a closing quote), open_end
         (a quoted span is still open at its end: the file's last record).
         """
-        states, ends = self.line_states, self._scan[1]
+        states = self.line_states
         whole = ~F.col("in_quote") & ~F.col("ends_open")
         single = states.where(whole).select(
             "file_id",
@@ -159,12 +164,7 @@ class ParsedExports:
             "stray",
             F.lit(False).alias("open_end"),
         )
-        # A quote opened by mistake can swallow thousands of lines, but then
-        # its file is refused: text is gathered for files without faults only.
-        faulty = states.groupBy("file_id").agg(F.bool_or(F.col("bad") | F.col("stray")).alias("faulty"))
-        clean = ends.where("not ends_in_quote").join(faulty.where("not faulty"), "file_id").select("file_id", F.lit(True).alias("clean"))
-        parts = self.join_files(states.where(~whole), clean, "left")
-        gather = F.col("clean")
+        parts, gather = self._mark_clean(states.where(~whole)), F.col("clean")
         multi = parts.groupBy("file_id", "record_no").agg(
             F.min("line_no").alias("first_line_no"),
             F.max("line_no").alias("last_line_no"),
@@ -209,6 +209,17 @@ class ParsedExports:
         )
         return self._keep(out, "records")
 
+    def _mark_clean(self, parts: DataFrame) -> DataFrame:
+        """Add ``clean`` to lines of longer records: true where their text is wanted.
+
+        A quote opened by mistake can swallow thousands of lines, but then its
+        file is refused: text is gathered for files without faults only.
+        """
+        faulty = self.line_states.groupBy("file_id").agg(F.bool_or(F.col("bad") | F.col("stray")).alias("faulty"))
+        closed = self._scan[1].where("not ends_in_quote")
+        clean = closed.join(faulty.where("not faulty"), "file_id").select("file_id", F.lit(True).alias("clean"))
+        return self.join_files(parts, clean, "left")
+
     @cached_property
     def file_stats(self) -> DataFrame:
         """Per file with lines, in one aggregate over its records: the faults
