@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageline.llm.decontaminate import FOLD
@@ -28,8 +27,8 @@ BUCKET_BITS = 17
 #: Matches texts with a word: a character that is neither white space nor made so by :data:`FOLD`.
 WORD = r"[^\x09-\x0D\x20-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]"
 
-#: Most texts of one language that a model is fitted on.
-LANGUAGE_SAMPLE = 500
+#: Most texts of one language that a model is fitted on, and most characters of each.
+LANGUAGE_SAMPLE, SAMPLE_LENGTH = 500, 20_000
 
 #: Longest affix in bytes, and bytes of an inner piece.
 AFFIX, PIECE = 4, 3
@@ -168,18 +167,35 @@ def fit(texts: list[str], languages: list[str]) -> Model:
     return model
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
-    """Fit a model on at most :data:`LANGUAGE_SAMPLE` texts of each language, chosen by a hash of their keys.
+def training_sample(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """``text`` and ``lang`` of at most :data:`LANGUAGE_SAMPLE` texts of each language, chosen by a hash of their keys.
 
-    Rows without a word or with a null language are left out.
+    Of a text longer than :data:`SAMPLE_LENGTH`, a stretch of that length is
+    taken that begins at a word; the hash says where.  Rows without a word or
+    with a null language are left out.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("text").rlike(WORD) & F.col("lang").isNotNull())
-    names = [row[0] for row in docs.select("lang").distinct().collect()]
-    chosen = [docs.where(F.col("lang") == name).select("key", "lang").orderBy(F.xxhash64("key"), "key").limit(LANGUAGE_SAMPLE) for name in names]
-    if not chosen:
-        return fit([], [])
-    ids = reduce(DataFrame.unionAll, chosen).select("key").distinct()
-    rows = docs.join(F.broadcast(ids), "key").select("text", "lang").collect()
+    source = docs.select(F.xxhash64(key).alias("order"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    source = source.where(F.col("text").rlike(WORD) & F.col("lang").isNotNull())
+
+    def first(rows: DataFrame, *order: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= LANGUAGE_SAMPLE).drop("place")
+
+    # chosen without their texts, and again with them, as rows may share a key
+    chosen = first(source.select("lang", "order"), "order").distinct()
+    source = source.join(F.broadcast(chosen), ["lang", "order"])
+    room = F.greatest(F.length("text") - SAMPLE_LENGTH, F.lit(0)) + 1
+    rest = F.substring("text", F.pmod("order", room).cast("int") + 1, F.length("text"))
+    found = F.regexp_instr(rest, F.lit(WORD))
+    # behind the last word of a long text, the sample is taken from its first one
+    rest = F.when(found > 0, F.substring(rest, found, F.lit(SAMPLE_LENGTH))).otherwise(F.substring("text", F.regexp_instr("text", F.lit(WORD)), F.lit(SAMPLE_LENGTH)))
+    sample = source.select("order", "lang", F.when(room > 1, rest).otherwise(F.col("text")).alias("text"))
+    return first(sample, "order", "text").select("text", "lang")
+
+
+def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
+    """Fit a model on :func:`training_sample`; an empty one gives a model without languages."""
+    rows = training_sample(docs, key, text, lang).sort("lang", "text").collect()
     return fit([row["text"] for row in rows], [row["lang"] for row in rows])
 
 

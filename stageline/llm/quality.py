@@ -9,6 +9,7 @@ cannot pull away; documents far from it by Mahalanobis distance are rejected.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -117,15 +118,15 @@ PRIOR_WORDS = 50
 #: Mean characters of the added words.
 PRIOR_LENGTH = 5
 
-#: Width of the cells in which equal vectors are counted, and least standard deviation of each axis.
-CELLS = (0.01, 0.02, 0.02, 0.02)
+#: Width of the cells in which like vectors are counted, and least standard deviation of each axis.
+CELLS = (0.02, 0.04, 0.04, 0.04)
 LEAST_SPREAD = (0.05, 0.1, 0.1, 0.1)
 
 #: Share of a group's documents that the estimate rests on.
 CORE = 0.75
 
-#: Groups with fewer documents share an estimate.
-LEAST_GROUP = 100
+#: The estimate of the wider group counts as much as so many documents of a group's own.
+PRIOR_DOCUMENTS = 100
 
 #: Of documents spread like the core, one in ten thousand lies beyond the limit.
 TAIL = 1e-4
@@ -185,39 +186,59 @@ def least_determinant(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarr
     return best[1], best[2]
 
 
-def _estimate(cells: pd.DataFrame) -> pd.DataFrame:
+def _estimate(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
     points = np.array(cells["cell"].tolist(), dtype=float) * CELLS
     centre, cov = least_determinant(points, cells["n"].to_numpy(float))
-    return pd.DataFrame({"pool": cells["pool"].iloc[:1], "centre": [centre.tolist()], "inverse": [np.linalg.inv(cov).ravel().tolist()]})
+    return pd.DataFrame([[*key, cells["n"].sum(), centre.tolist(), cov.ravel().tolist()]])
+
+
+def _inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        batch["inverse"] = [np.linalg.inv(np.reshape(c, (len(CELLS), -1))).ravel().tolist() for c in batch["cov"]]
+        yield batch.drop(columns="cov")
 
 
 def estimates(counted: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Per group: the centre and inverse covariance its documents are measured by.
 
-    Equal vectors are counted before they are shuffled, in cells far finer
-    than the spread, so a group's size in one task follows the variety of its
-    vectors and not its number of documents.  Groups under
-    :data:`LEAST_GROUP` documents share the estimate of their first column's
-    small groups, or of all small groups.
+    Groups of the first column, of the first two and so on are estimated each,
+    and so are all documents.  A group's own estimate is then mixed with that of
+    the wider group around it: the more documents it has, the less the wider one
+    counts, see :data:`PRIOR_DOCUMENTS`.
+
+    Like vectors are counted before they are shuffled, in cells finer than the
+    least spread, so a group's size in one task follows the variety of its
+    vectors and not its number of documents.
     """
     keys = [f"group{k}" for k in range(len(groups))]
     values = [F.col("row").getField(g).cast("string").alias(k) for g, k in zip(groups, keys, strict=True)]
     cell = F.array(*(F.round(v / F.lit(w)).cast("int") for v, w in zip(vector(), CELLS, strict=True)))
     cells = counted.where(~base_failed()).select(*values, cell.alias("cell")).groupBy(*keys, "cell").agg(F.count("*").alias("n"))
     cells = materialize(cells, "cells")
-    named = F.to_json(F.array(*keys))
-    sizes = cells.groupBy(*keys).agg(F.sum("n").alias("size")).withColumn("small", F.col("size") < LEAST_GROUP)
-    shared = sizes.where("small").groupBy(keys[0]).agg((F.sum("size") >= LEAST_GROUP).alias("enough")).withColumnRenamed(keys[0], "first")
-    pools = sizes.join(shared, sizes[keys[0]].eqNullSafe(shared["first"]), "left").select(
-        *keys,
-        F.when(~F.col("small"), named).when(F.col("enough"), F.to_json(F.array(keys[0]))).otherwise("").alias("pool"),
-    )
-    pools = materialize(pools, "pools")
-    other = pools.select(*(F.col(k).alias(f"own_{k}") for k in keys), "pool")
-    match = [F.col(k).eqNullSafe(F.col(f"own_{k}")) for k in keys]
-    pooled = cells.join(other, match).groupBy("pool", "cell").agg(F.sum("n").alias("n"))
-    fitted = pooled.groupBy("pool").applyInPandas(_estimate, "pool string, centre array<double>, inverse array<double>")
-    return materialize(pools.join(fitted, "pool").drop("pool"), "estimates")
+
+    def level(depth: int) -> DataFrame:
+        own = [F.col(k) if k in keys[:depth] else F.lit(None).cast("string").alias(k) for k in keys]
+        return cells.groupBy(*keys[:depth], "cell").agg(F.sum("n").alias("n")).select(F.lit(depth).alias("depth"), *own, "cell", "n")
+
+    levels = reduce(DataFrame.unionAll, map(level, range(len(keys) + 1)))
+    named = ", ".join(f"{k} string" for k in keys)
+    fitted = levels.groupBy("depth", *keys).applyInPandas(_estimate, f"depth int, {named}, size bigint, centre array<double>, cov array<double>")
+    fitted = materialize(fitted, "fitted")
+
+    share = F.col("size") / (F.col("size") + PRIOR_DOCUMENTS)
+    every = fitted.where("depth = 0").first()  # one row for all documents
+    wide = [F.array(*map(F.lit, every[c])) if every else F.col(c) for c in ("centre", "cov")]
+    mixed = None
+    for depth in range(1, len(keys) + 1):
+        own = fitted.where(F.col("depth") == depth).drop("depth")
+        if mixed is not None:
+            around = mixed.select(*(F.col(k).alias(f"wide_{k}") for k in keys[: depth - 1]), F.col("centre").alias("wide_centre"), F.col("cov").alias("wide_cov"))
+            own = own.join(around, [F.col(k).eqNullSafe(F.col(f"wide_{k}")) for k in keys[: depth - 1]])
+            wide = [F.col("wide_centre"), F.col("wide_cov")]
+        both = (F.zip_with(c, w, lambda a, b: share * a + (1 - share) * b).alias(c) for c, w in zip(("centre", "cov"), wide, strict=True))
+        mixed = own.select(*keys, "size", *both)
+    out = mixed.select(*keys, "centre", "cov").mapInPandas(_inverted, f"{named}, centre array<double>, inverse array<double>")
+    return materialize(out, "estimates")
 
 
 def judge(docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:

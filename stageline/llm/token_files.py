@@ -18,7 +18,8 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stageline.llm.bpe import shared_encoder
@@ -86,7 +87,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, ke
     kind = source.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer, name)
+        encoder, part = shared_encoder(tokenizer, name), TaskContext.get().partitionId()
         for number, batch in enumerate(slices(batches, "text")):
             words = split_words(batch.column("text"))
             ids, counts = encoder.fragments(words.data, words.start, words.end)
@@ -95,29 +96,44 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, ke
             starts = ends + np.arange(len(ends))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("key").slice(0, 1),
+                    pa.array([part], pa.int32()),
                     pa.array([number], pa.int32()),
                     pa.array([len(ids)], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("key")),
                     pa.array([starts[:-1]], pa.list_(pa.int64())),
                     pa.array([pack_ids(ids)], pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())]))),
                 ],
-                names=["first_key", "number", "n_ids", "keys", "starts", "levels"],
+                names=["part", "number", "n_ids", "keys", "starts", "levels"],
             )
 
     ordered = source.repartitionByRange("key").sortWithinPartitions("key", "text")
-    schema = f"first_key {kind}, number int, n_ids bigint, keys array<{kind}>, starts array<bigint>, {LEVELS}"
+    schema = f"part int, number int, n_ids bigint, keys array<{kind}>, starts array<bigint>, {LEVELS}"
     map_batches(ordered, run, schema).write.parquet(f"{path}/segments")
-    before = Window.orderBy("first_key", "number").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = spark.read.parquet(f"{path}/segments").select("first_key", "number", "n_ids")
-    sizes.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0))).write.parquet(f"{path}/index")
+    sizes = spark.read.parquet(f"{path}/segments").select("part", "number", "n_ids")
+    with_starts(sizes).write.parquet(f"{path}/index")
+
+
+def with_starts(sizes: DataFrame) -> DataFrame:
+    """Add ``start``, the ids before each segment.
+
+    Segments are summed up by the range of keys they lie in, so that only one
+    row for each range, as many as there were tasks, is ordered as a whole.
+    """
+
+    def before(window: WindowSpec, ids: str) -> Column:
+        return F.coalesce(F.sum(ids).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    ranges = sizes.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
+    ranges = ranges.select("part", before(Window.orderBy("part"), "part_ids").alias("part_start"))
+    inside = before(Window.partitionBy("part").orderBy("number"), "n_ids")
+    return sizes.withColumn("inside", inside).join(ranges, "part").select(
+        "part", "number", "n_ids", (F.col("part_start") + F.col("inside")).alias("start")
+    )
 
 
 def _segments(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
     """Segments with what the index says of them; the index is one short row per segment."""
-    segments = spark.read.parquet(f"{path}/segments").withColumnRenamed("first_key", "own_key").withColumnRenamed("number", "own_number")
-    index = index.drop("n_ids")
-    return segments.join(index, F.col("own_key").eqNullSafe(F.col("first_key")) & (F.col("own_number") == F.col("number")))
+    return spark.read.parquet(f"{path}/segments").join(index.drop("n_ids"), ["part", "number"])
 
 
 def read_token_file(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
@@ -148,7 +164,7 @@ def read_ids_at(spark: SparkSession, path: str, positions: list[int]) -> DataFra
     wanted = spark.createDataFrame([(p,) for p in positions], "position bigint")
     index = spark.read.parquet(f"{path}/index")
     hits = index.join(F.broadcast(wanted), F.col("position").between(F.col("start"), F.col("start") + F.col("n_ids") - 1))
-    hits = hits.groupBy("first_key", "number", "start").agg(F.collect_list("position").alias("positions"))
+    hits = hits.groupBy("part", "number", "start").agg(F.collect_list("position").alias("positions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

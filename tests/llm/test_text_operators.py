@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stageline.llm import bpe, decontaminate, language, near_duplicates, quality, repeats, token_files, toxicity
@@ -62,6 +63,13 @@ def test_token_file_gives_every_id_back_by_document_and_by_position(spark, texts
     assert sorted(map(tuple, token_files.read_ids_at(spark, f"{scratch}/ids", places).collect())) == [(p, expected[p]) for p in places]
 
 
+def test_segments_start_where_the_ones_before_them_end(spark, scratch):
+    sizes = spark.createDataFrame([(2, 0, 5), (0, 1, 7), (0, 0, 3), (9, 0, 1), (2, 1, 4)], "part int, number int, n_ids bigint")
+    assert sorted((r.part, r.number, r.start) for r in token_files.with_starts(sizes).collect()) == [(0, 0, 0), (0, 1, 3), (2, 0, 10), (2, 1, 15), (9, 0, 19)]
+    token_files.write_token_file(documents(spark, []), f"{scratch}/ids", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    assert token_files.read_token_file(spark, f"{scratch}/ids").count() == 0
+
+
 def test_packed_ids_of_any_size():
     ids = np.random.default_rng(1).integers(0, 2 ** np.repeat([3, 9, 17, 32], 700), dtype=np.int64).astype(np.uint32)
     levels = token_files.pack_ids(ids)
@@ -117,6 +125,23 @@ def test_outliers_go_and_clean_texts_stay(spark):
     assert quality.keep_good(documents(spark, [])).columns == ["doc_id", "text", "lang", "source", "row", "key", "n_words"]
 
 
+def test_verdicts_do_not_jump_with_the_size_of_a_group(spark):
+    pick = random.Random(13)
+
+    def prose(longest):
+        return " ".join("".join(pick.choices("aeiounrst", k=pick.randint(2, longest))) for _ in range(100))
+
+    usual = [("usual", prose(9)) for _ in range(300)]
+    centres = []
+    for size in (99, 100, 101):
+        rows = [(k, t, "en", s) for k, (s, t) in enumerate(usual + [("terse", "ab cd efg " * 40)] * size)]
+        counted = quality.with_statistics(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+        counted = counted.withColumn("n_repeat_words", F.lit(0))
+        centres.append({r.group1: r.centre[0] for r in quality.estimates(counted).collect()})
+    terse = [c["terse"] for c in centres]
+    assert max(terse) - min(terse) < 0.02 < centres[0]["usual"] - terse[0]
+
+
 def test_benchmark_passages_are_found_with_words_replaced(spark):
     pick = random.Random(4)
 
@@ -211,6 +236,14 @@ def test_language_of_texts_and_of_each_word_in_mixed_text(spark):
     assert np.mean(likely.argmax(axis=1) == np.repeat([0, 1], [15, 20])) > 0.9
 
 
+def test_the_language_sample_is_bounded(spark):
+    texts = [*("word %d" % k for k in range(700)), "ab " * 50_000, " " * 30_000 + "x", "x" + " " * 30_000, None, " "]
+    rows = [(k, t, "xx" if k < 700 else "yy") for k, t in enumerate(texts)] + [(900, "free", None)]
+    sample = language.training_sample(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    assert Counter(r.lang for r in sample) == {"xx": language.LANGUAGE_SAMPLE, "yy": 3}
+    assert all(len(r.text) <= language.SAMPLE_LENGTH and words(r.text) for r in sample)
+
+
 def test_a_language_without_a_word_does_not_stop_the_others(spark):
     pick = random.Random(9)
     texts = [" ".join("".join(pick.choices("abcd" if k % 2 else "wxyz", k=4)) for _ in range(30)) for k in range(60)]
