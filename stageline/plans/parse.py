@@ -34,6 +34,9 @@ from stageline.sources.lines import first_lines, line_span
 # prefix count over blocks of this many record numbers.
 DEFAULT_CHUNK_RECORDS = 4096
 
+# Tables of one row per file are sent to all tasks up to this many files.
+FEW_FILES = 250_000
+
 # Faults that make a file unloadable, in the order they are reported.
 FAULTS = ("empty_file", "undefined_byte", "stray_quote", "unclosed_quote", "long_row")
 
@@ -75,12 +78,26 @@ class ParsedExports:
         last = F.expr(f"last_record_no div {self.chunk_records}")
         return self._scan[1].select("file_id", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
 
+    @cached_property
+    def _few_files(self) -> bool:
+        """True when a table of one row per file fits in every task and the session lets Spark send tables to all of them."""
+        allowed = not self._lines.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return allowed and bool(self._folder) and self.files.count() <= FEW_FILES
+
+    def _small(self, per_file: DataFrame) -> DataFrame:
+        """Tell Spark to send a table of one row per file to all tasks if that is safe."""
+        return F.broadcast(per_file) if self._few_files else per_file
+
     def join_files(self, records: DataFrame, per_file: DataFrame, how: str = "inner") -> DataFrame:
         """Join a per-file table to rows that have ``file_id`` and ``record_no``.
 
-        The key is the file and a block of its record numbers, so the records
-        of one very large file stay spread over many tasks.
+        Spark can't tell how small a per-file table is and would move all records
+        to join it; up to :data:`FEW_FILES` files it is sent to them instead.
+        Beyond that the key is the file and a block of its record numbers, so the
+        records of one very large file stay spread over many tasks.
         """
+        if self._few_files:
+            return records.join(self._small(per_file), "file_id", how)
         keyed = records.withColumn("block", F.expr(f"record_no div {self.chunk_records}"))
         return keyed.join(per_file.join(self._blocks, "file_id"), ["file_id", "block"], how).drop("block")
 
@@ -93,7 +110,8 @@ class ParsedExports:
     @cached_property
     def files(self) -> DataFrame:
         """Per file with lines: delimiter, first and last line number."""
-        span = line_span(self._lines).join(self.deliveries.select("file_id"), "file_id", "left_semi")
+        # written first: Spark then sees how small it is, and moves no line to find the first ones
+        span = self._keep(line_span(self._lines).join(self.deliveries.select("file_id"), "file_id", "left_semi"), "spans")
         firsts = first_lines(self._lines, span)
         files = span.join(firsts, "file_id").select(
             "file_id",
@@ -226,7 +244,7 @@ class ParsedExports:
         visible before field counting, the header record number and width of
         the widest record, and blank and kept record counts."""
         kept = ~F.col("is_blank")
-        return self.records.groupBy("file_id").agg(
+        stats = self.records.groupBy("file_id").agg(
             F.bool_or("bad_byte").alias("undefined_byte"),
             F.bool_or("stray").alias("stray_quote"),
             F.bool_or("open_end").alias("unclosed_quote"),
@@ -238,6 +256,7 @@ class ParsedExports:
         ).withColumn(
             "parse_ok", ~F.col("undefined_byte") & ~F.col("stray_quote") & ~F.col("unclosed_quote")
         )
+        return self._keep(stats, "file_stats")
 
     @cached_property
     def parsed_records(self) -> DataFrame:
@@ -251,7 +270,7 @@ class ParsedExports:
         the widest record's field count and record counts."""
         stats = self.file_stats.where("parse_ok").drop("undefined_byte", "stray_quote", "unclosed_quote", "parse_ok")
         head = self.records.join(
-            stats.select("file_id", F.col("header_no").alias("record_no")), ["file_id", "record_no"]
+            self._small(stats.select("file_id", F.col("header_no").alias("record_no"))), ["file_id", "record_no"]
         ).select("file_id", F.col("cells").alias("header_cells"))
         return stats.join(head, "file_id", "left").select(
             "*",
@@ -321,6 +340,8 @@ class ParsedExports:
             F.coalesce(F.sum(F.coalesce("n", F.lit(0))).over(wb), F.lit(0)).alias("before"),
             "blank_nos",
         )
+        # few records are blank: written, the table is seen to be small and joined without moving the others
+        blocks = self._keep(blocks, "blank_records")
         data = data.withColumn("block", F.expr(f"record_no div {b}")).join(blocks, ["file_id", "block"], "left")
         in_block = F.coalesce(
             F.size(F.filter("blank_nos", lambda n: n < F.col("record_no"))), F.lit(0)

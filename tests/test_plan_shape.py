@@ -41,3 +41,15 @@ def test_records_are_never_joined_by_file_alone(spark):
         assert [(r.first_line_no, r.last_line_no, r.cells) for r in spans] == [(10, 20020, None)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_joining_facts_of_files_moves_no_records(spark):
+    landing = build(spark, [{"data": b'a;b\n1;"x\ny"\n\n2;z\n'}, {"data": b"c,d\n3,4\n"}])
+    parsed = ParsedExports(landing.lines, current_deliveries(landing.files))
+    cells = parsed.padded_cells()
+    text = plan_text(cells)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    assert "SortMergeJoin" not in plan_text(parsed.headers)
+    assert sorted((r.record_no, r.column_no, r.cell) for r in cells.where("file_id = 1").collect()) == [
+        (1, 1, "1"), (1, 2, "x\ny"), (2, 1, "2"), (2, 2, "z")
+    ]
