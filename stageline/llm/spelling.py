@@ -9,6 +9,10 @@ one edit can reach, and each pair that meets is verified.
 A pivot is the better the fewer words share it.  How many share a bigram and all
 that lies outside of it is estimated from the counts of all bigrams; dynamic
 programming over the positions then finds the rarest disjoint pair.
+
+Joins of words name their method.  A written dictionary is many times smaller than
+its rows in memory, and by the size of its files Spark would gather millions of
+rows on the driver and send them to all tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ LEAST_LENGTH, LEAST_COUNT = 6, 5
 RATIO = 5
 #: A task passes on its counts when it holds so many words.
 HELD_WORDS = 500_000
+#: How tables of words are joined: both sides are shuffled.
+JOIN = "merge"
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -134,7 +140,7 @@ def near_pairs(words: DataFrame, bigrams: dict[str, int]) -> DataFrame:
     # a pair that shares both sides is taken by the left one
     once = F.expr("startswith(part, '<') or left(word, `left`) != left(other, `left`)")
     one_edit = F.levenshtein("word", "other", 1) == 1
-    return own.join(index, ["part", "size"]).where((F.col("word") < F.col("other")) & once & one_edit).select("word", "n", "other", "other_n")
+    return own.join(index.hint(JOIN), ["part", "size"]).where((F.col("word") < F.col("other")) & once & one_edit).select("word", "n", "other", "other_n")
 
 
 def with_forms(words: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -143,7 +149,7 @@ def with_forms(words: DataFrame, pairs: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("other_n")).alias("rank"), F.col("other").alias("form")))  # ties: the first in code-point order
     near = pairs.unionByName(turned).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     usual = -F.col("best.rank") >= RATIO * F.col("n")
-    return words.join(near, "word", "left").select(
+    return words.join(near.hint(JOIN), "word", "left").select(
         "word",
         "n",
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
@@ -163,9 +169,9 @@ def follow_forms(saved: Saved, words: DataFrame) -> DataFrame:
     roots = saved.table(words.where("form is not null").select("word", F.col("form").alias("root")), "roots")
     while done < steps:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = saved.table(roots.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
+        roots = saved.table(roots.join(ahead.hint(JOIN), "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
         done *= 2
-    return words.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return words.join(roots.hint(JOIN), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def variants(docs: DataFrame, text: str = "text") -> DataFrame:

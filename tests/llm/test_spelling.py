@@ -69,3 +69,14 @@ def test_pivots_are_disjoint(spark):
     for word in words:
         left, right = choice.choose(word)
         assert 2 <= left <= right <= len(word) - 2
+
+
+def test_no_table_of_words_is_gathered_on_the_driver(spark, scratch):
+    words = [(word, 9) for word in ("letter", "better", "bitter", "latter")]
+    spark.createDataFrame(words, "word string, n long").write.parquet(f"{scratch}/words")
+    words = spark.read.parquet(f"{scratch}/words")
+    bigrams = Counter(r.word[k : k + 2] for r in words.collect() for k in range(5))
+    pairs = spelling.near_pairs(words, dict(bigrams))
+    for found in (pairs, spelling.with_forms(words, pairs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.word, r.other) for r in pairs.collect()} == {("better", "letter"), ("better", "bitter"), ("latter", "letter")}
