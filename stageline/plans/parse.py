@@ -132,17 +132,19 @@ class ParsedExports:
         )
         lines = self._lines.withColumn("chunk", F.expr(f"line_no div {c}")).join(chunks, ["file_id", "chunk"])
         lat = latin1(F.col("raw"))
-        lines = lines.select("file_id", "chunk", "line_no", "delimiter", lat.alias("lat"), (F.col("line_no") == F.col("first_line_no")).alias("leads"))
+        lines = lines.select("file_id", "chunk", "line_no", "delimiter", "raw", lat.alias("lat"), (F.col("line_no") == F.col("first_line_no")).alias("leads"))
         lines = lines.withColumn("bad", undefined_in(F.col("lat"), self.encoding))
         # The within-chunk window pass is written once: the chunk summaries
         # read a few of its columns, and applying the chunk start states is
-        # then a map-side join instead of a second window pass.
+        # then a map-side join instead of a second window pass.  Lines are
+        # moved and written as bytes: as text, each one above 0x7F takes two.
         scanned = self._keep(scan_chunks(self._transitions(lines)), "line_scan")
+        scanned = scanned.withColumn("lat", latin1(F.col("raw"))).drop("raw")
         return resolve_chunks(scanned, keep=lambda chunks: self._keep(chunks, "chunks"))
 
     def _transitions(self, lines: DataFrame) -> DataFrame:
-        """How each line changes the quote state; ``leads`` marks a file's first line."""
-        return line_transitions(lines.drop("leads"))
+        """How each line (``raw``, and ``lat`` as text) changes the quote state; ``leads`` marks a file's first line."""
+        return line_transitions(lines.drop("leads")).drop("lat")
 
     @property
     def line_states(self) -> DataFrame:

@@ -47,9 +47,9 @@ class RescuedExports(ParsedExports):
 
     def _transitions(self, lines: DataFrame) -> DataFrame:
         marked = F.col("leads") & F.startswith("lat", F.lit(BYTE_ORDER_MARK))
-        lines = lines.withColumn("lat", F.when(marked, F.substring("lat", 4, 1 << 30)).otherwise(F.col("lat"))).drop("leads")
+        lines = lines.withColumns({c: F.when(marked, F.substring(c, 4, 1 << 30)).otherwise(F.col(c)) for c in ("raw", "lat")}).drop("leads")
         # read by the summary of chunks and by the lines themselves
-        lines = closes_below(self._keep(line_transitions(lines), "transitions"))
+        lines = closes_below(self._keep(line_transitions(lines).drop("lat"), "transitions"))
         broken = F.col("stray0") | (F.col("open0") & ~F.col("closes"))
         return lines.withColumns({"open0": F.col("open0") & ~broken, "stray0": broken, "stray1": F.lit(False)}).drop("closes")
 

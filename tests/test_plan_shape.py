@@ -53,3 +53,12 @@ def test_joining_facts_of_files_moves_no_records(spark):
     assert sorted((r.record_no, r.column_no, r.cell) for r in cells.where("file_id = 1").collect()) == [
         (1, 1, "1"), (1, 2, "x\ny"), (2, 1, "2"), (2, 2, "z")
     ]
+
+
+def test_lines_are_kept_as_bytes_and_packed(spark):
+    landing = build(spark, [{"data": "имя;город\nАнна;Омск\n".encode("cp1251")}])
+    parsed = ParsedExports(landing.lines, current_deliveries(landing.files))
+    assert [r.cell for r in parsed.padded_cells().orderBy("column_no").collect()] == ["Анна", "Омск"]
+    kept = spark.read.parquet(f"{parsed._folder}/line_scan")
+    assert "string" not in {kind for name, kind in kept.dtypes if name != "delimiter"}
+    assert all(".zstd." in path for path in kept.inputFiles())
