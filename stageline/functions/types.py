@@ -29,12 +29,17 @@ TYPES = ("bigint", "double", "boolean", "string")
 def value_stats(value: Column) -> list[Column]:
     """Aggregates over one column's values (nulls are ignored)."""
     present = value.isNotNull()
+    # White space, signs, the point and digits all sort before ":", so most text
+    # is told from numbers by its first byte, without a regex.
+    early = value < ":"
+    integer = early & value.rlike(INTEGER)
+    number = (early | value.startswith("i") | value.startswith("I")) & value.rlike(NUMBER)
     return [
         F.count(value).alias("non_null"),
-        F.bool_and(F.when(present, value.rlike(INTEGER))).alias("all_integer"),
-        F.bool_and(F.when(present & value.rlike(INTEGER), value.try_cast("bigint").isNotNull())).alias("fits_long"),
-        F.bool_and(F.when(present, value.rlike(NUMBER))).alias("all_number"),
-        F.bool_and(F.when(present, value.rlike(BOOLEAN))).alias("all_boolean"),
+        F.bool_and(F.when(present, integer)).alias("all_integer"),
+        F.bool_and(F.when(present & integer, value.try_cast("bigint").isNotNull())).alias("fits_long"),
+        F.bool_and(F.when(present, number)).alias("all_number"),
+        F.bool_and(F.when(present, F.length(value).between(4, 5) & value.rlike(BOOLEAN))).alias("all_boolean"),
     ]
 
 

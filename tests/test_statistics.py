@@ -5,10 +5,12 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from landing_builder import build
 from stageline import jobs
+from stageline.functions.types import value_stats
 from stageline.operators.batches import batch_types
 from stageline.plans import statistics
 from stageline.plans.parse import ParsedExports
@@ -102,3 +104,14 @@ def test_differences_match_direct_reading(spark, data_dir, scratch, folder):
     kept = statistics.DeliveryStatistics(spark, scratch)
     found = statistics.reload_differences(landing, current_deliveries(landing.files), kept).collect()
     assert sorted(((*r[:4], tuple(r.cells)) for r in found), key=str) == sorted(want, key=str)
+
+
+def test_first_bytes_never_hide_a_number_or_boolean(spark):
+    flags = {
+        "\t+5 ": (True, True, False), " .5e1": (False, True, False), "inf": (False, True, False), "INFINITY": (False, True, False),
+        "\n-Inf": (False, True, False), "truE": (False, False, True), "False": (False, False, True), "true ": (False, False, False),
+        "Иван": (False, False, False), ":5": (False, False, False), "i5": (False, False, False),
+    }
+    values = spark.createDataFrame([(v,) for v in flags], "v string")
+    found = values.groupBy("v").agg(*value_stats(F.col("v"))).collect()
+    assert {r.v: (r.all_integer, r.all_number, r.all_boolean) for r in found} == flags
