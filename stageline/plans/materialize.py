@@ -34,18 +34,18 @@ def remove_run_folder(spark: SparkSession, folder: str | None) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def materialize(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str, folder: str | None = None, **options) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Later jobs then read a compact columnar copy instead of recomputing the
     plan, and a lost executor costs a re-read, not a re-parse.  Without a
-    checkpoint folder the plan stays lazy.  Zstandard halves what Spark's usual
-    codec would write of export text.
+    checkpoint folder the plan stays lazy.  ``options`` are those of Spark's
+    Parquet writer.
     """
     spark = df.sparkSession
     folder = folder or new_run_folder(spark)
     if not folder:
         return df
     path = f"{folder}/{name}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.parquet(path)

@@ -69,8 +69,11 @@ class ParsedExports:
         self._folder = new_run_folder(lines.sparkSession) if keep else None
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate result to the checkpoint folder and read it back."""
-        return materialize(df, name, self._folder) if self._folder else df
+        """Write an intermediate result to the checkpoint folder and read it back.
+
+        Zstandard writes about half as much of export text as Spark's usual codec.
+        """
+        return materialize(df, name, self._folder, compression="zstd") if self._folder else df
 
     @cached_property
     def _blocks(self) -> DataFrame:
