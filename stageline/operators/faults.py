@@ -22,7 +22,8 @@ def locate_export_faults(parsed: ParsedExports) -> DataFrame:
     that swallows most of a file never gathers its text.
     """
     refused = parsed.status.where("not valid").select("file_id", "error", "unclosed_quote")
-    lines = parsed.join_files(parsed.line_states, refused.where("error != 'empty_file'").select("file_id", "unclosed_quote"))
+    faulty = refused.where("error != 'empty_file'").select("file_id", "unclosed_quote")
+    states, lines = parsed.join_files(parsed.line_states, faulty), parsed.join_files(parsed.text_lines, faulty)
 
     opens = F.col("ends_open") & (~F.col("in_quote") | reopens(F.col("lat")))
     unclosed = lines.where(F.col("unclosed_quote") & opens).groupBy("file_id").agg(F.max("line_no").alias("line_no"))
@@ -37,8 +38,8 @@ def locate_export_faults(parsed: ParsedExports) -> DataFrame:
     long_rows = parsed.join_files(rows, width).where("fields > header_fields")
 
     return (
-        _fault(lines.where("bad"), "undefined_byte")
-        .unionByName(_fault(lines.where("stray"), "stray_quote"))
+        _fault(states.where("bad"), "undefined_byte")
+        .unionByName(_fault(states.where("stray"), "stray_quote"))
         .unionByName(_fault(unclosed, "unclosed_quote"))
         .unionByName(_fault(long_rows, "long_row"))
         .unionByName(_fault(refused.where("error = 'empty_file'"), "empty_file", F.lit(None).cast("long")))

@@ -16,7 +16,7 @@ each chunk's real start state and record-number offset, and one join on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageline.functions.dialect import pattern_for
@@ -182,3 +182,56 @@ def resolve_chunks(scanned: DataFrame, keep=None) -> tuple[DataFrame, DataFrame]
         (F.col("offset") + F.when(x, F.col("n_in")).otherwise(F.col("n_out"))).alias("record_no"),
     )
     return out, file_end
+
+
+#: Of these, ``stray`` and ``bad`` are rare: a row without any has no list for them.
+PACKED_FLAGS = ("starts", "ends_open", "stray", "bad")
+
+
+def pack_states(states: DataFrame) -> DataFrame:
+    """Line states in a few bits a line: one row per file and block of 4,096 line numbers.
+
+    Each element of a row's arrays covers 64 line numbers: a bit per line for
+    each flag, and in ``before`` the record number reached by the lines above.
+    ``lines`` counts the lines.  So states can be sent to the text of the lines,
+    and the text stays where it is.
+    """
+    starts = ~F.col("in_quote")
+    flags = {"starts": starts} | {c: F.col(c) for c in PACKED_FLAGS[1:]}
+    bit = F.expr("shiftleft(1L, cast(line_no & 63 as int))")
+    words = states.groupBy("file_id", F.expr("shiftright(line_no, 6)").alias("word")).agg(
+        *[F.bit_or(F.when(flag, bit).otherwise(0)).alias(name) for name, flag in flags.items()],
+        F.min(F.col("record_no") - starts.cast("int")).alias("before"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    place = F.expr("cast(word & 63 as int)")
+    columns = (*PACKED_FLAGS, "before")
+    blocks = words.groupBy("file_id", F.expr("shiftright(word, 6)").alias("line_block")).agg(
+        F.map_from_entries(F.collect_list(F.struct(place, F.struct(*columns)))).alias("words"),
+        F.max(place).alias("last"),
+        F.sum("lines").alias("lines"),
+    )
+
+    def listed(name: str) -> Column:
+        return F.transform(F.sequence(F.lit(0), "last"), lambda i: F.try_element_at("words", i)[name])
+
+    blocks = blocks.select("file_id", "line_block", "lines", *[listed(c).alias(c) for c in columns])
+    return blocks.withColumns({c: F.when(F.exists(c, lambda w: w != 0), F.col(c)) for c in ("stray", "bad")})
+
+
+def unpack_states(lines: DataFrame, packed: DataFrame) -> DataFrame:
+    """Join lines to the output of :func:`pack_states`: adds the states and any other columns of ``packed``."""
+    joined = lines.withColumn("line_block", F.expr("shiftright(line_no, 12)")).join(packed, ["file_id", "line_block"])
+
+    def flag(name: str) -> Column:
+        return F.expr(f"coalesce(shiftright(get({name}, cast(shiftright(line_no, 6) & 63 as int)), cast(line_no & 63 as int)) & 1, 0) = 1")
+
+    # the starts of later lines are shifted out, the others counted
+    record_no = F.expr(
+        "get(before, cast(shiftright(line_no, 6) & 63 as int))"
+        " + bit_count(shiftleft(get(starts, cast(shiftright(line_no, 6) & 63 as int)), 63 - cast(line_no & 63 as int)))"
+    )
+    others = [c for c in joined.columns if c not in {*PACKED_FLAGS, "before", "lines", "line_block"}]
+    return joined.select(
+        *others, (~flag("starts")).alias("in_quote"), *[flag(c).alias(c) for c in PACKED_FLAGS[1:]], record_no.alias("record_no")
+    )

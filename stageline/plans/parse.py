@@ -4,12 +4,13 @@ Plan, for a set of deliveries (one row per file_id):
 
 1. Per file, the first and last line number (a hash aggregate over two long
    columns) and the first line's bytes; the delimiter comes from that line.
-2. Lines are joined to their file's chunks on (file_id, line_no div C).  This
-   is the one shuffle of line data; the quote-state scan reuses its
-   partitioning, so a huge file is spread over many tasks.
-3. Lines that hold a whole record (start and end outside quotes: nearly all)
-   become records without further shuffling; only lines of multi-line records
-   are grouped by (file_id, record_no).
+2. Whether a line starts inside quotes depends on all lines above it.  How each
+   line changes that state is shuffled by (file_id, line_no div C), without its
+   text; so a huge file is spread over many tasks.
+3. The states found are packed into a few bits a line and sent to the lines,
+   whose text is never moved.  Lines that hold a whole record (start and end
+   outside quotes: nearly all) become records where they are; only lines of
+   multi-line records are grouped by (file_id, record_no).
 4. Records are split into cells with a regex per delimiter, decoded to
    Windows-1251 text.  The result is written once to the checkpoint folder.
 5. Per-file status (faults, header, field counts) comes from hash aggregates
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from stageline.functions.charset import latin1, read_as, undefined_in
 from stageline.functions.dialect import BLANK_CELL, detect_delimiter, split_cells, strip_line_end
 from stageline.functions.names import header_names
-from stageline.operators.quotes import DEFAULT_CHUNK_LINES, line_transitions, resolve_chunks, scan_chunks
+from stageline.operators.quotes import DEFAULT_CHUNK_LINES, line_transitions, pack_states, resolve_chunks, scan_chunks, unpack_states
 from stageline.plans.materialize import materialize, new_run_folder, remove_run_folder
 from stageline.sources.lines import first_lines, line_span
 
@@ -37,6 +38,9 @@ DEFAULT_CHUNK_RECORDS = 4096
 # Tables of one row per file are sent to all tasks up to this many files.
 FEW_FILES = 250_000
 
+# Packed line states are sent to all tasks up to this many words of 64 lines (some 100 MB).
+FEW_WORDS = 1 << 22
+
 # Faults that make a file unloadable, in the order they are reported.
 FAULTS = ("empty_file", "undefined_byte", "stray_quote", "unclosed_quote", "long_row")
 
@@ -81,11 +85,15 @@ class ParsedExports:
         last = F.expr(f"last_record_no div {self.chunk_records}")
         return self._scan[1].select("file_id", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
 
+    @property
+    def _may_send(self) -> bool:
+        """True when sizes are known from written tables and the session lets Spark send tables to all tasks."""
+        return bool(self._folder) and not self._lines.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
     @cached_property
     def _few_files(self) -> bool:
-        """True when a table of one row per file fits in every task and the session lets Spark send tables to all of them."""
-        allowed = not self._lines.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return allowed and bool(self._folder) and self.files.count() <= FEW_FILES
+        """True when a table of one row per file can be sent to all tasks."""
+        return self._may_send and self.files.count() <= FEW_FILES
 
     def _small(self, per_file: DataFrame) -> DataFrame:
         """Tell Spark to send a table of one row per file to all tasks if that is safe."""
@@ -112,7 +120,7 @@ class ParsedExports:
 
     @cached_property
     def files(self) -> DataFrame:
-        """Per file with lines: delimiter, first and last line number."""
+        """Per file with lines: delimiter, first and last line number and line count, copies included."""
         # written first: Spark then sees how small it is, and moves no line to find the first ones
         span = self._keep(line_span(self._lines).join(self.deliveries.select("file_id"), "file_id", "left_semi"), "spans")
         firsts = first_lines(self._lines, span)
@@ -120,6 +128,7 @@ class ParsedExports:
             "file_id",
             "first_line_no",
             "last_line_no",
+            "line_count",
             (F.lit(self.delimiter) if self.delimiter else detect_delimiter(latin1(F.col("first_raw")))).alias("delimiter"),
         )
         return self._keep(files, "files")
@@ -134,26 +143,50 @@ class ParsedExports:
             F.explode(F.sequence(F.expr(f"first_line_no div {c}"), F.expr(f"last_line_no div {c}"))).alias("chunk"),
         )
         lines = self._lines.withColumn("chunk", F.expr(f"line_no div {c}")).join(chunks, ["file_id", "chunk"])
-        lat = latin1(F.col("raw"))
-        lines = lines.select("file_id", "chunk", "line_no", "delimiter", "raw", lat.alias("lat"), (F.col("line_no") == F.col("first_line_no")).alias("leads"))
-        lines = lines.withColumn("bad", undefined_in(F.col("lat"), self.encoding))
+        lines = self._texts(lines).withColumn("bad", undefined_in(F.col("lat"), self.encoding))
         # The within-chunk window pass is written once: the chunk summaries
         # read a few of its columns, and applying the chunk start states is
-        # then a map-side join instead of a second window pass.  Lines are
-        # moved and written as bytes: as text, each one above 0x7F takes two.
-        scanned = self._keep(scan_chunks(self._transitions(lines)), "line_scan")
-        scanned = scanned.withColumn("lat", latin1(F.col("raw"))).drop("raw")
+        # then a map-side join instead of a second window pass.
+        changes = self._transitions(lines).select("file_id", "chunk", "line_no", "bad", "open0", "open1", "stray0", "stray1")
+        scanned = self._keep(scan_chunks(changes), "line_scan")
         return resolve_chunks(scanned, keep=lambda chunks: self._keep(chunks, "chunks"))
 
+    def _texts(self, lines: DataFrame) -> DataFrame:
+        """Add ``lat``, the text of each line (``raw``) of a file that begins at ``first_line_no``."""
+        return lines.withColumn("lat", latin1(F.col("raw")))
+
     def _transitions(self, lines: DataFrame) -> DataFrame:
-        """How each line (``raw``, and ``lat`` as text) changes the quote state; ``leads`` marks a file's first line."""
-        return line_transitions(lines.drop("leads")).drop("lat")
+        """How each line changes the quote state."""
+        return line_transitions(lines)
 
     @property
     def line_states(self) -> DataFrame:
-        """Per line: ``in_quote``, ``ends_open``, ``stray``, ``record_no``."""
+        """Per line, without its text: ``in_quote``, ``ends_open``, ``stray``, ``bad``, ``record_no``."""
         return self._scan[0]
 
+    @cached_property
+    def _packed(self) -> DataFrame:
+        """The line states, packed, with the facts of each file that reading its lines takes."""
+        packed = self._keep(pack_states(self.line_states), "packed_states")
+        few = self._may_send and (packed.agg(F.sum(F.size("starts"))).first()[0] or 0) <= FEW_WORDS
+        packed = packed.join(self._small(self.files.select("file_id", "delimiter", "first_line_no")), "file_id")
+        return F.broadcast(packed) if few else packed
+
+    @cached_property
+    def _single_lines(self) -> DataFrame:
+        """The lines without copies; only files that have some are searched for them."""
+        found = self._packed.groupBy("file_id").agg(F.sum("lines").alias("lines")).join(self.files, "file_id")
+        copied = self._keep(found.where("lines < line_count").select("file_id"), "copied")
+        if self._folder and copied.isEmpty():
+            return self._lines
+        once = self._lines.join(copied, "file_id", "left_semi").dropDuplicates(["file_id", "line_no"])
+        return self._lines.join(copied, "file_id", "left_anti").unionByName(once)
+
+    @property
+    def text_lines(self) -> DataFrame:
+        """The lines with their states, ``delimiter`` and text: ``lat``, one code point per byte."""
+        return self._texts(unpack_states(self._single_lines, self._packed)).drop("raw", "first_line_no")
+
     @property
     def record_lines(self) -> DataFrame:
         """First and last line of every record, blank records included; no text is read."""
@@ -174,7 +207,7 @@ class ParsedExports:
         bad_byte (holds 0x98), stray (text after a closing quote), open_end
         (a quoted span is still open at its end: the file's last record).
         """
-        states = self.line_states
+        states = self.text_lines
         whole = ~F.col("in_quote") & ~F.col("ends_open")
         single = states.where(whole).select(
             "file_id",

@@ -45,11 +45,14 @@ def closes_below(lines: DataFrame) -> DataFrame:
 class RescuedExports(ParsedExports):
     """A parse in which a faulty quote costs one line; ``stray`` marks these lines."""
 
+    def _texts(self, lines: DataFrame) -> DataFrame:
+        marked = (F.col("line_no") == F.col("first_line_no")) & F.startswith("lat", F.lit(BYTE_ORDER_MARK))
+        return super()._texts(lines).withColumn("lat", F.when(marked, F.substring("lat", 4, 1 << 30)).otherwise(F.col("lat")))
+
     def _transitions(self, lines: DataFrame) -> DataFrame:
-        marked = F.col("leads") & F.startswith("lat", F.lit(BYTE_ORDER_MARK))
-        lines = lines.withColumns({c: F.when(marked, F.substring(c, 4, 1 << 30)).otherwise(F.col(c)) for c in ("raw", "lat")}).drop("leads")
         # read by the summary of chunks and by the lines themselves
-        lines = closes_below(self._keep(line_transitions(lines).drop("lat"), "transitions"))
+        changes = line_transitions(lines).select("file_id", "chunk", "line_no", "bad", "open0", "open1", "stray0", "stray1")
+        lines = closes_below(self._keep(changes, "transitions"))
         broken = F.col("stray0") | (F.col("open0") & ~F.col("closes"))
         return lines.withColumns({"open0": F.col("open0") & ~broken, "stray0": broken, "stray1": F.lit(False)}).drop("closes")
 
@@ -85,7 +88,7 @@ class RescuedExports(ParsedExports):
     def faulty_bytes(self) -> DataFrame:
         """Faulty records as they were delivered: ``file_id``, ``line_no``, ``fault`` and ``raw``."""
         faulty = self.judged_records.where("fault is not null").drop("cells").withColumnRenamed("line_no", "first_line")
-        lines = self.line_states.select("file_id", "record_no", F.struct("line_no", "lat").alias("line")).join(faulty, ["file_id", "record_no"])
+        lines = self.text_lines.select("file_id", "record_no", F.struct("line_no", "lat").alias("line")).join(faulty, ["file_id", "record_no"])
         whole = lines.groupBy("file_id", "record_no", F.col("first_line").alias("line_no"), "fault").agg(F.sort_array(F.collect_list("line")).alias("parts"))
         text = F.array_join(F.transform("parts", lambda p: p["lat"]), "")
         return whole.select("file_id", "line_no", "fault", F.encode(text, "ISO-8859-1").alias("raw"))

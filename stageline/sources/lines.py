@@ -14,6 +14,7 @@ def line_span(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_id").agg(
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
+        F.count("line_no").alias("line_count"),
     )
 
 

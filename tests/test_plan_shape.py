@@ -1,6 +1,7 @@
 """Guards on the physical plan of the parse: properties that matter at scale."""
 
 from landing_builder import build
+from stageline.operators.quotes import pack_states, unpack_states
 from stageline.plans.parse import ParsedExports
 from stageline.sources.landing import current_deliveries
 
@@ -62,3 +63,24 @@ def test_lines_are_kept_as_bytes_and_packed(spark):
     kept = spark.read.parquet(f"{parsed._folder}/line_scan")
     assert "string" not in {kind for name, kind in kept.dtypes if name != "delimiter"}
     assert all(".zstd." in path for path in kept.inputFiles())
+
+
+def test_the_text_of_lines_is_never_moved(spark):
+    landing = build(spark, [{"data": b'a;b\n1;"x\ny"\n' + b"2;z\n" * 200}, {"data": b"c,d\n3,4\n"}])
+    parsed = ParsedExports(landing.lines, current_deliveries(landing.files))
+    assert parsed.records.count() == 204
+    assert "binary" not in {kind for _, kind in spark.read.parquet(f"{parsed._folder}/line_scan").dtypes}
+    text = plan_text(parsed.text_lines)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_packed_states_give_back_every_state(spark):
+    # Line numbers with gaps, copies and values on both sides of each block's end.
+    numbers = [1, 2, 62, 63, 64, 65, 4094, 4095, 4096, 4097, 8191, 12345, 1 << 40]
+    states = [(7, n, i % 3 == 1, i % 3 == 0, i % 5 == 4, i == 6, 10 + sum(k % 3 != 1 for k in range(i + 1))) for i, n in enumerate(numbers)]
+    columns = ["file_id", "line_no", "in_quote", "ends_open", "stray", "bad", "record_no"]
+    df = spark.createDataFrame(states, columns)
+    packed = pack_states(df)
+    assert packed.agg({"lines": "sum"}).first()[0] == len(numbers)
+    again = unpack_states(df.select("file_id", "line_no").unionByName(df.select("file_id", "line_no")), packed)
+    assert sorted(map(tuple, again.select(*columns).collect())) == sorted(states * 2)
