@@ -328,7 +328,7 @@ def latest_loadable_request(spark: SparkSession, landing: Landing, parse_options
     asked = {r.request_id: r.n for r in whole.orderBy(F.desc("requested_at"), F.desc("request_id")).collect()}
     membership = membership.join(whole.select("request_id"), "request_id", "left_semi")
     parsed = ParsedExports(landing.lines, _with_meta(landing, membership.select("file_id").distinct()), **(parse_options or {}))
-    loadable = [b.key[0] for b in evaluate_batches(parsed, membership, keys).values() if b.loadable]
+    loadable = [r.request_id for r in batch_status(parsed, membership, keys).where("loadable").select("request_id").collect()]
     parsed.release()
     return next((request for request, n in asked.items() if loadable.count(request) == n), None)
 
