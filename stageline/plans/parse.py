@@ -41,6 +41,9 @@ FEW_FILES = 250_000
 # Packed line states are sent to all tasks up to this many words of 64 lines (some 100 MB).
 FEW_WORDS = 1 << 22
 
+# The numbers of blank records are sent to all tasks up to this many (some 30 MB).
+FEW_BLANKS = 1 << 22
+
 # Faults that make a file unloadable, in the order they are reported.
 FAULTS = ("empty_file", "undefined_byte", "stray_quote", "unclosed_quote", "long_row")
 
@@ -93,7 +96,7 @@ class ParsedExports:
     @cached_property
     def _few_files(self) -> bool:
         """True when a table of one row per file can be sent to all tasks."""
-        return self._may_send and self.files.count() <= FEW_FILES
+        return self._may_send and self._spans.count() <= FEW_FILES
 
     def _small(self, per_file: DataFrame) -> DataFrame:
         """Tell Spark to send a table of one row per file to all tasks if that is safe."""
@@ -118,13 +121,16 @@ class ParsedExports:
 
     # -- line level -------------------------------------------------------
 
+    @cached_property
+    def _spans(self) -> DataFrame:
+        """Per file with lines: first and last line number and line count, copies included."""
+        return self._keep(line_span(self._lines).join(self.deliveries.select("file_id"), "file_id", "left_semi"), "spans")
+
     @cached_property
     def files(self) -> DataFrame:
         """Per file with lines: delimiter, first and last line number and line count, copies included."""
-        # written first: Spark then sees how small it is, and moves no line to find the first ones
-        span = self._keep(line_span(self._lines).join(self.deliveries.select("file_id"), "file_id", "left_semi"), "spans")
-        firsts = first_lines(self._lines, span)
-        files = span.join(firsts, "file_id").select(
+        firsts = first_lines(self._lines, self._small(self._spans))
+        files = self._spans.join(firsts, "file_id").select(
             "file_id",
             "first_line_no",
             "last_line_no",
@@ -136,13 +142,12 @@ class ParsedExports:
     @cached_property
     def _scan(self) -> tuple[DataFrame, DataFrame]:
         c = self.chunk_lines
-        chunks = self.files.select(
-            "file_id",
-            "delimiter",
-            "first_line_no",
-            F.explode(F.sequence(F.expr(f"first_line_no div {c}"), F.expr(f"last_line_no div {c}"))).alias("chunk"),
-        )
-        lines = self._lines.withColumn("chunk", F.expr(f"line_no div {c}")).join(chunks, ["file_id", "chunk"])
+        lines, facts, key = self._lines.withColumn("chunk", F.expr(f"line_no div {c}")), self.files.select("file_id", "delimiter", "first_line_no"), ["file_id"]
+        if not self._few_files:
+            # the lines are moved, so those of one very large file go to many tasks
+            spread = F.sequence(F.expr(f"first_line_no div {c}"), F.expr(f"last_line_no div {c}"))
+            facts, key = self.files.select("file_id", "delimiter", "first_line_no", F.explode(spread).alias("chunk")), ["file_id", "chunk"]
+        lines = lines.join(self._small(facts), key)
         lines = self._texts(lines).withColumn("bad", undefined_in(F.col("lat"), self.encoding))
         # The within-chunk window pass is written once: the chunk summaries
         # read a few of its columns, and applying the chunk start states is
@@ -179,6 +184,7 @@ class ParsedExports:
         copied = self._keep(found.where("lines < line_count").select("file_id"), "copied")
         if self._folder and copied.isEmpty():
             return self._lines
+        copied = self._small(copied)
         once = self._lines.join(copied, "file_id", "left_semi").dropDuplicates(["file_id", "line_no"])
         return self._lines.join(copied, "file_id", "left_anti").unionByName(once)
 
@@ -378,8 +384,10 @@ class ParsedExports:
             F.coalesce(F.sum(F.coalesce("n", F.lit(0))).over(wb), F.lit(0)).alias("before"),
             "blank_nos",
         )
-        # few records are blank: written, the table is seen to be small and joined without moving the others
+        # few records are blank: their numbers are sent to the others, which stay where they are
         blocks = self._keep(blocks, "blank_records")
+        if self._few_files and (head.agg(F.sum("blank_records")).first()[0] or 0) <= FEW_BLANKS:
+            blocks = F.broadcast(blocks)
         data = data.withColumn("block", F.expr(f"record_no div {b}")).join(blocks, ["file_id", "block"], "left")
         in_block = F.coalesce(
             F.size(F.filter("blank_nos", lambda n: n < F.col("record_no"))), F.lit(0)

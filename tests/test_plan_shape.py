@@ -74,6 +74,27 @@ def test_the_text_of_lines_is_never_moved(spark):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_lines_stay_in_place_where_spark_would_send_no_table_by_itself(spark, monkeypatch):
+    # As with many files: no table of one row per file is small enough for Spark's own limit.
+    landing = build(spark, [{"data": b'a;b\n1;"x\ny"\n\n2;z\n'}, {"data": b"c,d\n3,4\n"}])
+    plans, keep = {}, ParsedExports._keep
+
+    def noted(self, df, name):
+        plans[name] = plan_text(df)
+        return keep(self, df, name)
+
+    monkeypatch.setattr(ParsedExports, "_keep", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        cells = ParsedExports(landing.lines, current_deliveries(landing.files)).padded_cells()
+        assert "SortMergeJoin" not in plan_text(cells)
+        assert "SortMergeJoin" not in plans["line_scan"]
+        assert sorted((r.record_no, r.cell) for r in cells.where("file_id = 1").collect()) == [(1, "1"), (1, "x\ny"), (2, "2"), (2, "z")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_packed_states_give_back_every_state(spark):
     # Line numbers with gaps, copies and values on both sides of each block's end.
     numbers = [1, 2, 62, 63, 64, 65, 4094, 4095, 4096, 4097, 8191, 12345, 1 << 40]
