@@ -226,7 +226,7 @@ def deal_totals_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def loadable_days(spark: SparkSession, base_dir: str, dataset: str) -> list:
     """Days of ``dataset`` whose current batch passes validation, oldest first."""
     landing = read_landing(spark, base_dir)
-    p = ParsedExports(landing.lines, current_deliveries(landing.files).where(F.col("dataset") == dataset))
+    p = ParsedExports(landing.lines, current_deliveries(landing.files).where(F.col("dataset") == dataset), keep_cells=False)
     days = sorted(r.batch_date for r in B.batch_status(p, _day_membership(p)).where("loadable").select("batch_date").collect())
     p.release()
     return days

@@ -54,6 +54,8 @@ class ParsedExports:
     ``deliveries`` needs ``file_id`` and may carry ``dataset``, ``batch_date``,
     ``path`` and ``received_at``; ``lines`` is the export_lines table.
     ``delimiter`` holds for all files; without it, each file's first line tells.
+    With ``keep_cells=False`` the records are not written: for callers that want
+    the files' ``status`` and read no records themselves.
     """
 
     def __init__(
@@ -65,6 +67,7 @@ class ParsedExports:
         keep: bool = True,
         delimiter: str | None = None,
         encoding: str = "cp1251",
+        keep_cells: bool = True,
     ):
         self.delimiter = delimiter
         self.encoding = encoding
@@ -72,6 +75,7 @@ class ParsedExports:
         self.chunk_lines = int(chunk_lines)
         self.chunk_records = int(chunk_records)
         self.keep = keep
+        self.keep_cells = keep_cells
         self._lines = lines.select("file_id", "line_no", "raw")
         self._folder = new_run_folder(lines.sparkSession) if keep else None
 
@@ -213,7 +217,11 @@ class ParsedExports:
         bad_byte (holds 0x98), stray (text after a closing quote), open_end
         (a quoted span is still open at its end: the file's last record).
         """
-        states = self.text_lines
+        records = self._read_records(self.text_lines)
+        return self._keep(records, "records") if self.keep_cells else records
+
+    def _read_records(self, states: DataFrame) -> DataFrame:
+        """The records that some :attr:`text_lines` make up."""
         whole = ~F.col("in_quote") & ~F.col("ends_open")
         single = states.where(whole).select(
             "file_id",
@@ -264,12 +272,11 @@ class ParsedExports:
         split = decoded.select(
             "file_id", "record_no", "first_line_no", "last_line_no", cells.alias("cells"), "bad_byte", "stray", "open_end"
         )
-        out = split.select(
+        return split.select(
             "*",
             F.size("cells").alias("n_fields"),
             ((F.size("cells") == 1) & F.get("cells", 0).rlike(BLANK_CELL)).alias("is_blank"),
         )
-        return self._keep(out, "records")
 
     def _mark_clean(self, parts: DataFrame) -> DataFrame:
         """Add ``clean`` to lines of longer records: true where their text is wanted.
@@ -313,9 +320,12 @@ class ParsedExports:
         """Per parsed file: header record number, cells, names and field count,
         the widest record's field count and record counts."""
         stats = self.file_stats.where("parse_ok").drop("undefined_byte", "stray_quote", "unclosed_quote", "parse_ok")
-        head = self.records.join(
-            self._small(stats.select("file_id", F.col("header_no").alias("record_no"))), ["file_id", "record_no"]
-        ).select("file_id", F.col("cells").alias("header_cells"))
+        numbers = self._small(stats.select("file_id", F.col("header_no").alias("record_no")))
+        if self.keep_cells:
+            head = self.records.join(numbers, ["file_id", "record_no"])
+        else:  # only the lines of headers are read as records again
+            head = self._read_records(self.text_lines.join(numbers, ["file_id", "record_no"], "left_semi"))
+        head = head.select("file_id", F.col("cells").alias("header_cells"))
         return stats.join(head, "file_id", "left").select(
             "*",
             header_names("header_cells").alias("column_names"),

@@ -1,6 +1,9 @@
 """Guards on the physical plan of the parse: properties that matter at scale."""
 
+import datetime as dt
+
 from landing_builder import build
+from stageline.jobs import loadable_days
 from stageline.operators.quotes import pack_states, unpack_states
 from stageline.plans.parse import ParsedExports
 from stageline.sources.landing import current_deliveries
@@ -95,6 +98,16 @@ def test_lines_stay_in_place_where_spark_would_send_no_table_by_itself(spark, mo
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_validity_is_found_without_writing_records(spark, scratch, monkeypatch):
+    # The second day's stray quote is made up.
+    days = [{"data": b'\na;b\n1;"x\ny"\n'}, {"data": b'a;b\n"1"x;2\n', "day": dt.date(2025, 3, 2)}]
+    build(spark, days, folder=scratch)
+    names, keep = [], ParsedExports._keep
+    monkeypatch.setattr(ParsedExports, "_keep", lambda self, df, name: names.append(name) or keep(self, df, name))
+    assert loadable_days(spark, scratch, "deal_info") == [dt.date(2025, 3, 1)]
+    assert "status" in names and "records" not in names
+
+
 def test_packed_states_give_back_every_state(spark):
     # Line numbers with gaps, copies and values on both sides of each block's end.
     numbers = [1, 2, 62, 63, 64, 65, 4094, 4095, 4096, 4097, 8191, 12345, 1 << 40]
