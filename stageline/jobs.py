@@ -38,9 +38,9 @@ from stageline.sources.lines import detect_delimiters as _detect
 from stageline.sources.lines import detect_encodings as _encodings
 
 
-def _parsed(spark: SparkSession, base_dir: str) -> ParsedExports:
+def _parsed(spark: SparkSession, base_dir: str, keep_cells: bool = True) -> ParsedExports:
     landing = read_landing(spark, base_dir)
-    return ParsedExports(landing.lines, current_deliveries(landing.files))
+    return ParsedExports(landing.lines, current_deliveries(landing.files), keep_cells=keep_cells)
 
 
 def _day_membership(parsed: ParsedExports) -> DataFrame:
@@ -81,7 +81,7 @@ def validate_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def locate_export_faults(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _locate(_parsed(spark, base_dir))
+    return _locate(_parsed(spark, base_dir, keep_cells=False))
 
 
 def scan_delimited_files(spark: SparkSession, base_dir: str) -> DataFrame:
