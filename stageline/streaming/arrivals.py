@@ -57,7 +57,7 @@ class ArrivalStager:
         cols = ["file_id", "dataset", "batch_date", "path", "received_at"]
         arrivals.select(*cols).write.mode("overwrite").parquet(f"{self.state}/deliveries/epoch={epoch_id}")
         new = spark.read.parquet(f"{self.state}/deliveries/epoch={epoch_id}")
-        parsed = ParsedExports(self.lines, new)
+        parsed = ParsedExports(self.lines, new, keep_cells=False)
         parsed.status.select("file_id", "valid", "column_names").write.mode("overwrite").parquet(
             f"{self.state}/file_status/epoch={epoch_id}"
         )
