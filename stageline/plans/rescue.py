@@ -101,7 +101,7 @@ def rescue_refused_files(landing: Landing, folder: str) -> tuple[DataFrame, Data
     both written under ``folder``.
     """
     current = current_deliveries(landing.files)
-    spark, usual = current.sparkSession, ParsedExports(landing.lines, current)
+    spark, usual = current.sparkSession, ParsedExports(landing.lines, current, keep_cells=False)
     found = usual.status.select("file_id", "valid").join(detect_encodings(current, landing.lines), "file_id")
     found.where("not valid or encoding = 'UTF-8'").select("file_id", "encoding").write.parquet(f"{folder}/files")
     usual.release()
