@@ -35,12 +35,17 @@ def line_transitions(lines: DataFrame) -> DataFrame:
     body = F.col("lat")
     has_quote = F.instr("lat", '"') > 0
     d = F.col("delimiter")
+
+    def matches(attr: str) -> Column:
+        # unlike regexp_like, this keeps a pattern that varies compiled from row to row
+        return F.regexp_instr(body, pattern_for(d, attr)) > 0
+
     return lines.select(
         "*",
-        (has_quote & ~F.regexp_like(body, pattern_for(d, "closes_from_start"))).alias("open0"),
-        (~has_quote | ~F.regexp_like(body, pattern_for(d, "closes_from_open"))).alias("open1"),
-        (has_quote & F.regexp_like(body, pattern_for(d, "stray_from_start"))).alias("stray0"),
-        (has_quote & F.regexp_like(body, pattern_for(d, "stray_from_open"))).alias("stray1"),
+        (has_quote & ~matches("closes_from_start")).alias("open0"),
+        (~has_quote | ~matches("closes_from_open")).alias("open1"),
+        (has_quote & matches("stray_from_start")).alias("stray0"),
+        (has_quote & matches("stray_from_open")).alias("stray1"),
     )
 
 

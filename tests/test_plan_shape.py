@@ -4,7 +4,7 @@ import datetime as dt
 
 from landing_builder import build
 from stageline.jobs import loadable_days
-from stageline.operators.quotes import pack_states, unpack_states
+from stageline.operators.quotes import line_transitions, pack_states, unpack_states
 from stageline.plans.parse import ParsedExports
 from stageline.sources.landing import current_deliveries
 
@@ -108,6 +108,15 @@ def test_validity_is_found_without_writing_records(spark, scratch, monkeypatch):
     assert "status" in names and "records" not in names
 
 
+def test_patterns_of_delimiters_are_not_compiled_for_each_line(spark):
+    lines = spark.createDataFrame([('"a";b\n', ";"), ('"a\n', ";"), ('"a"b,c\n', ","), ('"a";b\n', None)], "lat string, delimiter string")
+    found = line_transitions(lines)
+    assert "RLIKE" not in plan_text(found).upper()
+    assert [(r.open0, r.open1, r.stray0, r.stray1) for r in found.collect()] == [
+        (False, False, False, True), (True, False, False, True), (False, False, True, True), (False, False, True, True)
+    ]
+
+
 def test_packed_states_give_back_every_state(spark):
     # Line numbers with gaps, copies and values on both sides of each block's end.
     numbers = [1, 2, 62, 63, 64, 65, 4094, 4095, 4096, 4097, 8191, 12345, 1 << 40]
